@@ -1,0 +1,27 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1 rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def left_join_small(big: DataFrame, small: DataFrame, on: list[str], max_rows: int) -> DataFrame:
+    """Left equi-join that broadcasts ``small`` when its row count is within ``max_rows``.
+
+    Beyond the bound the join is left to the planner (sort-merge with adaptive skew
+    handling), so a dimension that outgrows memory never breaks the job.
+    """
+    side = F.broadcast(small) if fits(small, max_rows) else small
+    return big.join(side, on=on, how="left")
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
+    """Equi-join of any type with the same checked broadcast of ``small``."""
+    side = F.broadcast(small) if fits(small, max_rows) else small
+    return big.join(side, on=on, how=how)
