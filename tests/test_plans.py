@@ -13,10 +13,10 @@ def test_category_join_is_broadcast_and_aggregation_partial(spark, small_dir):
     assert "partial_sum" in text
 
 
-def test_scan_reads_only_needed_nested_fields(spark, small_dir):
+def test_scan_reads_only_needed_nested_fields(spark, small_dir, capsys):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    df = feed.newest_day_category_performance(spark, small_dir)
-    text = df._jdf.queryExecution().toString()
+    feed.newest_day_category_performance(spark, small_dir).explain("formatted")
+    text = capsys.readouterr().out
     assert "snippet:struct<categoryId:string>" in text
     assert "description" not in text
 
