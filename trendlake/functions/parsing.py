@@ -26,6 +26,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _non_empty(c: Column) -> Column:
+    # A CASE rather than nullif: nullif becomes a common-expression node that stops
+    # nested-column pruning of the scan below it.
+    return F.when(c != "", c)
+
+
 def parse_count(c) -> Column:
     """Counter text to bigint: trimmed of spaces, optional sign, must fit 64 bits, else NULL."""
     t = F.trim(_col(c))
@@ -52,17 +58,18 @@ def path_part(c, n: int) -> Column:
 
 def path_region(c) -> Column:
     """Region of a REGION/yyyy-MM-dd/FILE path; NULL for any other path."""
-    return F.nullif(F.regexp_extract(_col(c), DATED_PATH, 1), F.lit(""))
+    return _non_empty(F.regexp_extract(_col(c), DATED_PATH, 1))
 
 
 def path_date(c) -> Column:
     """Ingestion date of a bronze path: its folder, when that folder is a real yyyy-MM-dd date."""
-    return F.try_to_date(F.nullif(F.regexp_extract(_col(c), DATED_PATH, 2), F.lit("")), "yyyy-MM-dd")
+    folder = F.regexp_extract(_col(c), DATED_PATH, 2)
+    return F.when(folder != "", F.try_to_date(folder, "yyyy-MM-dd"))
 
 
 def path_snapshot_time(c) -> Column:
     """HHMMSS text of a path ending in trending_videos_HHMMSS.json, else NULL."""
-    return F.nullif(F.regexp_extract(_col(c), SNAPSHOT_FILE, 1), F.lit(""))
+    return _non_empty(F.regexp_extract(_col(c), SNAPSHOT_FILE, 1))
 
 
 def is_snapshot_path(c) -> Column:
@@ -103,7 +110,7 @@ def hours_between(later, earlier) -> Column:
 def duration_seconds(c) -> Column:
     """Seconds of an ISO-8601 'PT..H..M..S' or 'P0D' duration, NULL if unreadable."""
     t = _col(c)
-    part = lambda i: F.coalesce(F.nullif(F.regexp_extract(t, DURATION_TEXT, i), F.lit("")).try_cast("long"), F.lit(0))
+    part = lambda i: F.coalesce(_non_empty(F.regexp_extract(t, DURATION_TEXT, i)).try_cast("long"), F.lit(0))
     return (F.when(t == "P0D", F.lit(0).cast("long"))
             .when(t.rlike(DURATION_TEXT) & (t != "PT"), part(1) * 3600 + part(2) * 60 + part(3)))
 

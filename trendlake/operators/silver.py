@@ -84,10 +84,14 @@ def silver_rows(items: DataFrame, docs: DataFrame, processed_at: dt.datetime | N
     flat columns to keep (``snapshot_time``, ``source_file``, ``channel_id``, ``duration``).
     """
     clock = F.lit(processed_at) if processed_at is not None else F.current_timestamp()
-    dated = dated_items(items)
     s, st = F.col("snippet"), F.col("statistics")
-    flat = dated.select(
-        "region_code", "ingestion_date", "snapshot_time", "source_file",
+    # One projection straight over the scan, then the date filter: Spark then prunes the
+    # nested structs to the fields a query uses.
+    flat = items.select(
+        path_region("source_file").alias("region_code"),
+        path_date("source_file").alias("ingestion_date"),
+        path_snapshot_time("source_file").alias("snapshot_time"),
+        "source_file",
         F.col("id").alias("video_id"),
         s.getField("title").alias("video_title"),
         parse_instant(s.getField("publishedAt")).alias("publish_timestamp"),
@@ -100,7 +104,7 @@ def silver_rows(items: DataFrame, docs: DataFrame, processed_at: dt.datetime | N
         parse_count(st.getField("commentCount")).alias("comment_count"),
         F.col("contentDetails").getField("duration").alias("duration"),
         s.getField("description").alias("description"),
-    )
+    ).where(F.col("ingestion_date").isNotNull())
     enriched = with_category(flat, flatten_categories(docs))
     cols = [c for c in SILVER_COLUMNS if c != "processed_timestamp"]
     return enriched.select(*cols, clock.cast("timestamp").alias("processed_timestamp"), *extra)
