@@ -9,6 +9,7 @@ joins and group-bys; lineage is cut into the shared checkpoint folder every few
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +32,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component) with component = least node id of the node's connected component.
 
     ``edges`` has columns (a, b), treated as undirected; ``nodes`` has column ``node``.
+    Edges and nodes are materialised once; each round's labels are persisted, and
+    lineage is cut into the shared checkpoint folder every few rounds.
     """
-    und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    und = cut_lineage(edges.select("a", "b")
+                      .union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
     for i in range(MAX_ROUNDS):
         neigh = (und.join(labels.withColumnRenamed("node", "b"), "b")
                  .groupBy("a").agg(F.min("label").alias("_nl")))
@@ -42,10 +46,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         # Pointer jumping: adopt the label of the current label.
         jump = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left")
                 .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            jump = cut_lineage(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
+        jump = cut_lineage(jump) if (i + 1) % CHECKPOINT_EVERY == 0 else jump.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = (jump.join(labels.withColumnRenamed("label", "_old"), "node")
+                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        labels.unpersist()
         labels = jump
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
@@ -57,6 +61,6 @@ def tag_components(silver: DataFrame) -> DataFrame:
     star = tag_edges(silver)
     nodes = star.select(F.col("tag").alias("node")).distinct()
     edges = star.where(F.col("hub") != F.col("tag")).select(F.col("hub").alias("a"), F.col("tag").alias("b"))
-    comp = cut_lineage(connected_components(edges, nodes))
+    comp = connected_components(edges, nodes)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("tag"), "component", "component_size")

@@ -27,10 +27,12 @@ from trendlake.streaming import upserts
 ALLOWED_LATENESS_DAYS = 14
 
 
-def items_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def items_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze items landing as Parquet files in ``landing``, read in arrival order."""
-    return (spark.readStream.schema(schemas.TRENDING_ITEMS)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+    reader = spark.readStream.schema(schemas.TRENDING_ITEMS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def silver_stream(items: DataFrame, docs: DataFrame) -> DataFrame:

@@ -30,10 +30,12 @@ EMITTED = T.StructType([
 ])
 
 
-def pages_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def pages_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored API pages landing as Parquet files, read in arrival order."""
-    return (spark.readStream.schema(schemas.API_PAGES)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+    reader = spark.readStream.schema(schemas.API_PAGES)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _emitted(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
