@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 from collections import Counter
 
@@ -46,15 +47,30 @@ def rows_of_sql(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same(df, con, sql, columns=None):
-    """The Spark DataFrame and the SQL return the same multiset of rows and the same columns."""
+def _parsed(rows, positions):
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in positions:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True, ensure_ascii=False)
+        out.append(tuple(r))
+    return out
+
+
+def assert_same(df, con, sql, columns=None, json_columns=()):
+    """The Spark DataFrame and the SQL return the same multiset of rows and the same columns.
+
+    ``json_columns`` hold JSON texts, compared by their parsed values.
+    """
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     if columns is None:
         columns = df.columns
     assert list(columns) == cols, (columns, cols)
-    got = Counter(rows_of_spark(df.select(*cols)))
-    want = Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
+    positions = [cols.index(c) for c in json_columns]
+    got = Counter(_parsed(rows_of_spark(df.select(*cols)), positions))
+    want = Counter(_parsed([tuple(_norm(x) for x in r) for r in res.fetchall()], positions))
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"

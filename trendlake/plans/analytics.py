@@ -283,3 +283,25 @@ v AS (SELECT region_code, video_id, instant, max(view_count) AS views FROM r WHE
 l AS (SELECT *, lag(instant) OVER w AS prev_at, lag(views) OVER w AS prev_views FROM v
       WINDOW w AS (PARTITION BY region_code, video_id ORDER BY instant))
 SELECT region_code, video_id, prev_at, instant AS at, prev_views, views FROM l WHERE views < prev_views"""
+
+VIDEO_DAILY_GROWTH_SQL = _W + """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region_code, ingestion_date, video_id ORDER BY
+      snapshot_time DESC NULLS LAST, view_count DESC NULLS LAST, like_count DESC NULLS LAST,
+      comment_count DESC NULLS LAST, video_title ASC NULLS LAST, channel_title ASC NULLS LAST,
+      category_name ASC NULLS LAST) AS rn
+  FROM silver WHERE video_id IS NOT NULL),
+l AS (SELECT region_code, ingestion_date, video_id, view_count FROM ranked WHERE rn = 1)
+SELECT region_code, ingestion_date, video_id, view_count,
+  lag(ingestion_date) OVER w AS prev_date, lag(view_count) OVER w AS prev_views,
+  view_count - lag(view_count) OVER w AS views_gain
+FROM l WINDOW w AS (PARTITION BY region_code, video_id ORDER BY ingestion_date)"""
+
+TAG_COUNTS_DAILY_SQL = _W + r"""
+numbered AS (SELECT *, row_number() OVER () AS rid FROM silver WHERE tags IS NOT NULL),
+raw AS (SELECT rid, region_code, ingestion_date, video_id, unnest(tags) AS t FROM numbered),
+norm AS (SELECT DISTINCT rid, region_code, ingestion_date, video_id,
+           lower(regexp_replace(t, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) AS tag FROM raw
+         WHERE t IS NOT NULL)
+SELECT region_code, ingestion_date, tag, count(*) AS entries, count(DISTINCT video_id) AS videos
+FROM norm WHERE tag <> '' GROUP BY ALL"""
