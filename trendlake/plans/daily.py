@@ -61,9 +61,7 @@ def rebuild_silver(items: DataFrame, docs: DataFrame, lake: Lake,
                    processed_at: dt.datetime | None = None) -> DataFrame:
     """Silver for every dated bronze item, replacing each date present."""
     rows = silver_rows(items, docs, processed_at or run_clock())
-    dates = [r[0] for r in items.select(path_date("source_file").alias("d")).where(F.col("d").isNotNull())
-             .distinct().collect()]
-    sinks.replace_partitions(rows, lake.silver, dates)
+    sinks.replace_partitions(rows, lake.silver)
     return read_silver(items.sparkSession, lake)
 
 
@@ -152,15 +150,14 @@ def daily_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold daily category totals over all silver rows, written partitioned by date."""
     lake = fresh_lake(spark, "daily_category_performance")
     daily = gold.daily_category_performance(_feed_silver(spark, data_dir))
-    sinks.replace_partitions(daily, lake.daily, _all_dates(spark, data_dir))
+    sinks.replace_partitions(daily, lake.daily)
     return read_daily(spark, lake)
 
 
 def daily_most_liked_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold most-liked entry per region and date, written partitioned by date."""
     lake = fresh_lake(spark, "daily_most_liked_video")
-    sinks.replace_partitions(gold.daily_most_liked(_feed_silver(spark, data_dir)), lake.most_liked,
-                             _all_dates(spark, data_dir))
+    sinks.replace_partitions(gold.daily_most_liked(_feed_silver(spark, data_dir)), lake.most_liked)
     return read_most_liked(spark, lake)
 
 
@@ -181,12 +178,6 @@ def latest_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.agg(F.max(path_date("source_file")).alias("latest_date"))
 
 
-def _all_dates(spark, data_dir) -> list[dt.date]:
-    items = tables.trending_items(spark, data_dir)
-    return [r[0] for r in items.select(path_date("source_file").alias("d")).where(F.col("d").isNotNull())
-            .distinct().collect()]
-
-
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows that break basic rules, with reasons, written to the quarantine table."""
     lake = fresh_lake(spark, "bronze_quarantine")

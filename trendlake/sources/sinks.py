@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 class OutOfRangeRows(ValueError):
@@ -27,35 +29,45 @@ def _as_dates(dates: Iterable) -> list[dt.date]:
     return sorted(set(out))
 
 
-def replace_partitions(df: DataFrame, path: str, dates: Iterable, partition_col: str = "ingestion_date",
-                       fmt: str = "parquet") -> list[dt.date]:
+def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
+                       partition_col: str = "ingestion_date", fmt: str = "parquet") -> list[dt.date]:
     """Replace the partitions of ``dates`` in the table at ``path`` with the rows of ``df``.
 
-    Other partitions are left alone. Returns the dates that received rows. The input is
-    persisted once, so its dates are checked and then written without recomputing it.
+    Other partitions are left alone; ``dates=None`` replaces exactly the dates present.
+    The write is one pass: a row outside ``dates`` fails it before anything commits,
+    and the dates that received rows are observed while writing, so a named date that
+    got none is emptied afterwards. Returns the dates that received rows.
     """
-    wanted = _as_dates(dates)
+    wanted = None if dates is None else _as_dates(dates)
     spark = df.sparkSession
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    col = F.col(partition_col)
+    guarded = df
+    if wanted is not None:
+        guarded = df.withColumn(partition_col, F.when(col.isin(wanted), col).otherwise(
+            F.raise_error(F.concat(F.lit(_OUT_OF_RANGE), F.coalesce(col.cast("string"), F.lit("NULL"))))))
+    seen = Observation(f"partitions-{uuid.uuid4().hex}")
+    observed = guarded.observe(seen, F.collect_set(col).alias("dates"), F.count(F.lit(1)).alias("rows"))
     try:
-        present = [r[0] for r in cached.select(partition_col).distinct().collect()]
-        stray = sorted({d for d in present if d not in set(wanted)}, key=str)
-        if stray:
-            raise OutOfRangeRows(f"rows for {partition_col} {stray[:5]} are outside {wanted[:5]}")
-        if present:
-            (cached.hint("rebalance", partition_col)
-             .write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition_col)
-             .format(fmt)
-             .save(path))
+        (observed.hint("rebalance", partition_col)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col)
+         .format(fmt)
+         .save(path))
+    except Exception as err:
+        if _OUT_OF_RANGE in str(err):
+            raise OutOfRangeRows(f"rows outside {partition_col} {[str(d) for d in wanted[:5]]}") from err
+        raise
+    present = sorted(seen.get.get("dates") or [])
+    if wanted is not None:
         empty = spark.createDataFrame([], df.drop(partition_col).schema)
         for d in wanted:
             if d not in present:
                 empty.write.mode("overwrite").format(fmt).save(f"{path}/{partition_col}={d.isoformat()}")
-        return sorted(present)
-    finally:
-        cached.unpersist()
+    return present
+
+
+_OUT_OF_RANGE = "row outside the requested partitions: "
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
