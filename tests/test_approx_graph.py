@@ -91,8 +91,8 @@ def test_tag_components_match_union_find(spark, small_dir):
 
 def test_tag_components_on_made_up_chain(spark):
     # Made-up tag lists forming a chain a-b, b-c, c-d and an isolated pair x-y, with odd spacing and case.
-    df = spark.createDataFrame([(["A", " b"],), (["B", "c "],), (["c", "D", "d"],), ([" x", "Y"],), ([],), (None,),
-                                (["  "],)], "tags array<string>")
+    df = spark.createDataFrame([(["A", " b"],), (["B", "c\u3000"],), (["c", "D", "\u00a0d\t"],), ([" x", "Y"],),
+                                ([],), (None,), (["  "],)], "tags array<string>")
     got = {r[0]: (r[1], r[2]) for r in graph.tag_components(df).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "x": ("x", 2), "y": ("x", 2)}
 

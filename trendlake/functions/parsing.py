@@ -115,9 +115,23 @@ def duration_seconds(c) -> Column:
             .when(t.rlike(DURATION_TEXT) & (t != "PT"), part(1) * 3600 + part(2) * 60 + part(3)))
 
 
+# Unicode white space: the characters trimmed from tags and titles before comparing
+# them (tab to carriage return, the four information separators, space, next line,
+# no-break space, ogham space mark, the en quad to hair space block, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
+def trim_white_space(c) -> Column:
+    """Text with surrounding Unicode white space removed."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def normalize_tag(c) -> Column:
     """Tag trimmed of surrounding Unicode white space, then lower-cased; '' becomes NULL."""
-    t = F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
+    t = F.lower(trim_white_space(c))
     return F.when(t != "", t)
 
 

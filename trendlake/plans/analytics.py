@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import approx, graph, gold, trends
-from trendlake.plans.feed import SILVER_SQL_CTES, silver
+from trendlake.plans.feed import SILVER_SQL_CTES, WHITE_SPACE_SQL, silver
 
 
 def _silver(spark, data_dir, *extra):
@@ -301,7 +301,7 @@ TAG_COUNTS_DAILY_SQL = _W + r"""
 numbered AS (SELECT *, row_number() OVER () AS rid FROM silver WHERE tags IS NOT NULL),
 raw AS (SELECT rid, region_code, ingestion_date, video_id, unnest(tags) AS t FROM numbered),
 norm AS (SELECT DISTINCT rid, region_code, ingestion_date, video_id,
-           lower(regexp_replace(t, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) AS tag FROM raw
+           lower(trim(t, """ + WHITE_SPACE_SQL + r""")) AS tag FROM raw
          WHERE t IS NOT NULL)
 SELECT region_code, ingestion_date, tag, count(*) AS entries, count(DISTINCT video_id) AS videos
 FROM norm WHERE tag <> '' GROUP BY ALL"""

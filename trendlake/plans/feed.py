@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.parsing import WHITE_SPACE
 from trendlake.operators import gold
 from trendlake.operators.silver import silver_rows
 from trendlake.sources import tables
@@ -48,6 +49,9 @@ def newest_day_category_performance(spark: SparkSession, data_dir: str) -> DataF
         "total_comments", "video_count")
 
 
+# The white-space characters trimmed from tags and titles, as a DuckDB string expression.
+WHITE_SPACE_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITE_SPACE)
+
 # Silver in DuckDB SQL over the input tables, used by the tests as an independent
 # statement of the rules: dated folders only, strict integer and instant parsing,
 # exact-id category names per region with duplicate ids multiplying rows.
