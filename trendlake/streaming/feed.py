@@ -9,7 +9,8 @@ query's checkpoint, so a restarted query resumes where it stopped.
   mode whose changed groups go to an upsert log. Daily state is dropped once the
   watermark passes a date by the allowed lateness.
 * ``start_most_liked``: each batch's best entry per region and day is merged with the
-  stored best under the same total order, so a better entry replaces the day's row.
+  stored best under the same total order, so a better entry replaces the day's row;
+  its log is partitioned by date, so a batch reads only the dates it touched.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake import schemas
 from trendlake.operators import gold
 from trendlake.operators.silver import silver_rows
+from trendlake.session import cut_lineage
 from trendlake.streaming import upserts
 
 # Files may land this many days after their ingestion date and still count.
@@ -62,7 +64,8 @@ def start_daily_totals(items: DataFrame, docs: DataFrame, out_root: str, checkpo
               .select("region_code", F.to_date("event_day").alias("ingestion_date"), "category_name",
                       "total_views", "total_likes", "total_comments", "video_count"))
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: upserts.write_batch(df, out_root, batch_id)).start())
+            .foreachBatch(lambda df, batch_id: upserts.write_batch(df, out_root, batch_id, by=("ingestion_date",)))
+            .start())
 
 
 def start_channel_totals(items: DataFrame, docs: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
@@ -75,12 +78,15 @@ def start_channel_totals(items: DataFrame, docs: DataFrame, out_root: str, check
 def merge_most_liked(batch: DataFrame, out_root: str, batch_id: int) -> None:
     """Merge a micro-batch's silver rows into the stored best entry per region and day."""
     spark = batch.sparkSession
-    best = gold.daily_most_liked(batch)
+    best = cut_lineage(gold.daily_most_liked(batch))
     keys = ["region_code", "ingestion_date"]
-    stored = upserts.current(spark, out_root, schemas.DAILY_MOST_LIKED_VIDEO, keys, before_batch=batch_id)
+    # A batch touches a few dates (today's runs and late files); read only their folders.
+    dates = [r[0] for r in best.select("ingestion_date").distinct().collect()]
+    stored = upserts.current(spark, out_root, schemas.DAILY_MOST_LIKED_VIDEO, keys, before_batch=batch_id,
+                             where=F.col("ingestion_date").isin(dates))
     touched = stored.join(best.select(*keys), keys, "left_semi")
     merged = gold.daily_most_liked(best.unionByName(touched))
-    upserts.write_batch(merged, out_root, batch_id)
+    upserts.write_batch(merged, out_root, batch_id, by=("ingestion_date",))
 
 
 def start_most_liked(items: DataFrame, docs: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:

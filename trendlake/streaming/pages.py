@@ -1,11 +1,17 @@
 """Streaming ingest of stored API pages: a run's items are emitted once its list is final.
 
-Every micro-batch appends its pages to a page store (one folder per batch, replaced on
-replay), then looks only at the runs it touched plus the runs left open. A run is final
-when collection stopped at a terminal page (a page without a next token, an empty token,
-a failed status or a bad body), or when no page of it has arrived for ``open_run_timeout``
-of fetch time. Final runs that were not emitted before are landed as bronze snapshots
-and recorded, so a restart neither loses nor repeats a run.
+State lives in tables, one folder per micro-batch, each replaced if that batch is
+replayed after a failure, so a restart neither loses nor repeats a run:
+
+* ``open/<batch>``: the pages of runs still open after the batch. Each batch reads only
+  the previous batch's open pages plus its own, so its cost follows the runs in flight,
+  not the length of the history.
+* ``items/batch_id=<batch>`` and ``runs/batch_id=<batch>``: the items and ids of the runs
+  the batch emitted, the ids kept to ignore stored copies of pages that arrive late.
+
+A run is final when collection stopped at a terminal page (no next token, an empty
+token, a failed status or a bad body), or when no page of it has arrived for
+``open_run_timeout`` of fetch time. Final runs are also landed as bronze snapshots.
 """
 
 from __future__ import annotations
@@ -18,16 +24,20 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlake import schemas
 from trendlake.operators import pages as page_ops
 from trendlake.plans.bronze import write_snapshot_lines
+from trendlake.session import cut_lineage
 from trendlake.sources.tables import read_table
 from trendlake.streaming import upserts
 
 OPEN_RUN_TIMEOUT_SECONDS = 3600
+# Stored copies of a page arrive within this much fetch time of the run's last page.
+DUPLICATE_HORIZON_SECONDS = 86400
 
 EMITTED = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
     T.StructField("item_no", T.IntegerType()), T.StructField("video_id", T.StringType()),
     T.StructField("item_json", T.StringType()),
 ])
+RUNS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("last_fetched_at", T.TimestampType())])
 
 
 def pages_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,51 +48,51 @@ def pages_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def _emitted(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
-    emitted = read_table(spark, f"{root}/items", upserts.log_schema(EMITTED), missing_ok=True)
-    return emitted.where(F.col("batch_id") < before_batch)
+def _open_path(root: str, batch_id: int) -> str:
+    return f"{root}/open/{batch_id:012d}"
 
 
-def emit_final_runs(spark: SparkSession, root: str, batch_id: int, flush: bool = False,
-                    timeout_seconds: int = OPEN_RUN_TIMEOUT_SECONDS) -> None:
-    """Emit the items of runs that became final, from the page store up to ``batch_id``."""
-    stored = read_table(spark, f"{root}/pages", upserts.log_schema(schemas.API_PAGES), missing_ok=True)
-    stored = stored.where(F.col("batch_id") <= batch_id).drop("batch_id")
-    done = _emitted(spark, root, batch_id).select("run_id").distinct()
-    open_pages = stored.join(done, "run_id", "left_anti")
-    report = page_ops.truncated_runs_report(open_pages)
-    last_fetch = open_pages.groupBy("run_id").agg(F.max("fetched_at").alias("_last"))
-    now = stored.agg(F.max("fetched_at")).scalar()
-    status = report.join(last_fetch, "run_id")
-    timed_out = F.unix_seconds(now) - F.unix_seconds("_last") > timeout_seconds
-    final = status.where((F.col("stop_reason") != "missing_page") | timed_out | F.lit(flush)).select("run_id")
-    final_pages = open_pages.join(final, "run_id", "left_semi")
-    items = page_ops.page_items(final_pages)
-    upserts.write_batch(items.select("run_id", "page_no", "item_no", "video_id", "item_json"),
-                        f"{root}/items", batch_id)
-    landed = page_ops.run_items(final_pages)
-    write_snapshot_lines(landed, f"{root}/landed", order_by=["item_no"])
+def _open_pages(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    if batch_id < 0:
+        return spark.createDataFrame([], schemas.API_PAGES)
+    return read_table(spark, _open_path(root, batch_id), schemas.API_PAGES, missing_ok=True)
 
 
-def ingest_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    upserts.write_batch(batch, f"{root}/pages", batch_id)
-    emit_final_runs(batch.sparkSession, root, batch_id)
+def advance(spark: SparkSession, root: str, batch_id: int, new_pages: DataFrame, flush: bool = False,
+            timeout_seconds: int = OPEN_RUN_TIMEOUT_SECONDS) -> None:
+    """Fold a batch's pages into the open runs, emit the runs that became final, keep the rest."""
+    candidates = _open_pages(spark, root, batch_id - 1).unionByName(new_pages.select(*schemas.API_PAGES.fieldNames()))
+    now = candidates.agg(F.max("fetched_at")).scalar()
+    emitted = read_table(spark, f"{root}/runs", upserts.log_schema(RUNS), missing_ok=True)
+    recent = emitted.where((F.col("batch_id") < batch_id)
+                           & (F.unix_seconds("last_fetched_at") >= F.unix_seconds(now) - DUPLICATE_HORIZON_SECONDS))
+    # Materialised before any write, since the writes below replace folders it reads.
+    pages = cut_lineage(candidates.join(recent.select("run_id"), "run_id", "left_anti")
+                        .dropDuplicates(["run_id", "page_no"]))
+    now = pages.agg(F.max("fetched_at")).scalar()
+    status = (page_ops.truncated_runs_report(pages)
+              .join(pages.groupBy("run_id").agg(F.max("fetched_at").alias("_last")), "run_id"))
+    timed_out = F.unix_seconds(now) - F.unix_seconds("_last") > timeout_seconds
+    final = status.where((F.col("stop_reason") != "missing_page") | timed_out | F.lit(flush))
+    final_ids = final.select("run_id")
+    final_pages = pages.join(final_ids, "run_id", "left_semi")
+    upserts.write_batch(page_ops.page_items(final_pages).select(*EMITTED.fieldNames()), f"{root}/items", batch_id)
+    upserts.write_batch(final.select("run_id", F.col("_last").alias("last_fetched_at")), f"{root}/runs", batch_id)
+    write_snapshot_lines(page_ops.run_items(final_pages), f"{root}/landed", order_by=["item_no"])
+    pages.join(final_ids, "run_id", "left_anti").write.mode("overwrite").parquet(_open_path(root, batch_id))
 
 
 def start_pages_ingest(pages: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Land each finished run of the page stream under its region, UTC date and time."""
     return (pages.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: ingest_batch(df, root, batch_id)).start())
+            .foreachBatch(lambda df, batch_id: advance(df.sparkSession, root, batch_id, df)).start())
 
 
-def flush_open_runs(spark: SparkSession, root: str) -> None:
+def flush_open_runs(spark: SparkSession, root: str, last_batch_id: int) -> None:
     """At the end of a finite input, emit the runs still waiting for a page that never came."""
-    stored = read_table(spark, f"{root}/pages", upserts.log_schema(schemas.API_PAGES), missing_ok=True)
-    last = stored.agg(F.max("batch_id")).collect()[0][0]
-    if last is not None:
-        emit_final_runs(spark, root, int(last) + 1, flush=True)
+    advance(spark, root, last_batch_id + 1, spark.createDataFrame([], schemas.API_PAGES), flush=True)
 
 
 def emitted_items(spark: SparkSession, root: str) -> DataFrame:
     """Every item emitted so far, once per run and position."""
-    return _emitted(spark, root, 1 << 62).drop("batch_id")
+    return read_table(spark, f"{root}/items", upserts.log_schema(EMITTED), missing_ok=True).drop("batch_id")

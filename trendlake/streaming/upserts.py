@@ -8,18 +8,22 @@ greatest batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.sources.tables import read_table
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay of the same batch replaces them."""
+def write_batch(df: DataFrame, root: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's changed rows; a replay of the same batch replaces them.
+
+    ``by`` names leading partition columns (such as the date), so readers of a few
+    keys' current rows prune the log to their folders.
+    """
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(root))
+     .partitionBy(*by, "batch_id").parquet(root))
 
 
 def log_schema(schema: T.StructType) -> T.StructType:
@@ -27,9 +31,14 @@ def log_schema(schema: T.StructType) -> T.StructType:
 
 
 def current(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-            before_batch: int | None = None) -> DataFrame:
-    """Per key, the row written by the greatest batch (optionally only batches before one)."""
+            before_batch: int | None = None, where: Column | None = None) -> DataFrame:
+    """Per key, the row written by the greatest batch (optionally only batches before one).
+
+    ``where`` restricts the log first, on partition columns to prune folders.
+    """
     log = read_table(spark, root, log_schema(schema), missing_ok=True)
+    if where is not None:
+        log = log.where(where)
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
