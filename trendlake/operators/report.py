@@ -8,8 +8,6 @@ rows drop out), an empty list means no filter. Report values coalesce all-NULL s
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,9 +207,3 @@ def trend_report(daily: DataFrame, channels: DataFrame, most_liked: DataFrame, r
                               .agg(F.sum("total_views").alias("views")),
         "leaderboard": channel_leaderboard(channels),
     }
-
-
-def as_date(value) -> dt.date | None:
-    if value is None or isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))

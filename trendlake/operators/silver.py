@@ -67,15 +67,6 @@ def with_category(videos: DataFrame, categories: DataFrame) -> DataFrame:
     return left_join_small(videos, dim, ["region_code", "category_id"], MAX_BROADCAST_CATEGORIES)
 
 
-def dated_items(items: DataFrame) -> DataFrame:
-    """Bronze items of REGION/yyyy-MM-dd/FILE paths, with region, date and snapshot time added."""
-    return (items
-            .withColumn("ingestion_date", path_date("source_file"))
-            .where(F.col("ingestion_date").isNotNull())
-            .withColumn("region_code", path_region("source_file"))
-            .withColumn("snapshot_time", path_snapshot_time("source_file")))
-
-
 def silver_rows(items: DataFrame, docs: DataFrame, processed_at: dt.datetime | None = None,
                 extra: tuple[str, ...] = ("snapshot_time",)) -> DataFrame:
     """Silver rows for every dated bronze item, in the published column order.

@@ -7,7 +7,6 @@ tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendlake.operators import approx, graph, gold, trends
 from trendlake.plans.feed import SILVER_SQL_CTES, WHITE_SPACE_SQL, silver

@@ -21,7 +21,7 @@ SNAPSHOT_KEYS = ["region_code", "ingestion_date", "snapshot_time"]
 LINES_SCHEMA = "value string, region_code string, ingestion_date date, snapshot_time string"
 
 
-def item_json(df: DataFrame) -> F.Column:
+def item_json() -> F.Column:
     """The item as a JSON object: absent fields left out, non-ASCII text kept as is."""
     return F.to_json(F.struct("kind", "etag", "id", "snippet", "statistics", "contentDetails"))
 
@@ -52,7 +52,7 @@ def relayout_rows(items: DataFrame) -> DataFrame:
             .select(path_region("source_file").alias("region_code"),
                     path_date("source_file").alias("ingestion_date"),
                     path_snapshot_time("source_file").alias("snapshot_time"),
-                    item_json(items).alias("item_json")))
+                    item_json().alias("item_json")))
 
 
 def bronze_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
