@@ -24,6 +24,7 @@ from trendlake.operators import gold, quality
 from trendlake.operators.silver import published, silver_rows
 from trendlake.plans.feed import SILVER_SQL_CTES, run_clock
 from trendlake.plans.lake import Lake, fresh_lake
+from trendlake.sources import bronze as bronze_files
 from trendlake.sources import sinks, tables
 
 
@@ -111,6 +112,26 @@ def backfill_late_dates(items: DataFrame, docs: DataFrame, lake: Lake) -> DataFr
     return build_gold(items.sparkSession, lake, dates)
 
 
+def storage_to_silver(spark: SparkSession, bronze_root: str, docs: DataFrame, lake: Lake,
+                      dates: Iterable | None = None, layout: str = "arrays") -> DataFrame:
+    """Daily job on bronze storage: silver for the newest dated snapshot folder (or ``dates``).
+
+    ``layout`` is ``arrays`` (one JSON array per run) or ``lines`` (JSON Lines folders).
+    """
+    if layout not in ("arrays", "lines"):
+        raise ValueError(f"unknown bronze layout {layout!r}")
+    if dates is None:
+        if layout == "arrays":
+            dates = [newest_bronze_date(bronze_files.list_bronze(spark, bronze_root))]
+        else:
+            newest = bronze_files.read_snapshot_lines(spark, bronze_root).agg(F.max("ingestion_date")).collect()[0][0]
+            if newest is None:
+                raise NoSnapshot(f"no snapshot under {bronze_root}")
+            dates = [newest]
+    read = bronze_files.read_snapshot_arrays if layout == "arrays" else bronze_files.read_snapshot_lines
+    return build_silver(read(spark, bronze_root, dates), docs, lake, dates)
+
+
 # Jobs on a feed folder, each writing a fresh lake under the shared folder.
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
