@@ -25,6 +25,8 @@ from trendlake.operators.silver import silver_rows
 from trendlake.session import cut_lineage
 from trendlake.streaming import upserts
 
+DAILY_KEYS = ["region_code", "ingestion_date", "category_name"]
+
 # Files may land this many days after their ingestion date and still count.
 ALLOWED_LATENESS_DAYS = 14
 
@@ -64,7 +66,8 @@ def start_daily_totals(items: DataFrame, docs: DataFrame, out_root: str, checkpo
               .select("region_code", F.to_date("event_day").alias("ingestion_date"), "category_name",
                       "total_views", "total_likes", "total_comments", "video_count"))
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: upserts.write_batch(df, out_root, batch_id, by=("ingestion_date",)))
+            .foreachBatch(lambda df, batch_id: upserts.upsert_batch(
+                df, out_root, batch_id, schemas.DAILY_CATEGORY_PERFORMANCE, DAILY_KEYS, by=("ingestion_date",)))
             .start())
 
 
@@ -72,7 +75,9 @@ def start_channel_totals(items: DataFrame, docs: DataFrame, out_root: str, check
     """Running all-time channel totals kept current in an upsert log."""
     totals = gold.channel_performance(silver_stream(items, docs))
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: upserts.write_batch(df, out_root, batch_id)).start())
+            .foreachBatch(lambda df, batch_id: upserts.upsert_batch(
+                df, out_root, batch_id, schemas.CHANNEL_PERFORMANCE, ["channel_title"]))
+            .start())
 
 
 def merge_most_liked(batch: DataFrame, out_root: str, batch_id: int) -> None:
@@ -97,8 +102,7 @@ def start_most_liked(items: DataFrame, docs: DataFrame, out_root: str, checkpoin
 
 
 def daily_totals_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return upserts.current(spark, out_root, schemas.DAILY_CATEGORY_PERFORMANCE,
-                           ["region_code", "ingestion_date", "category_name"])
+    return upserts.current(spark, out_root, schemas.DAILY_CATEGORY_PERFORMANCE, DAILY_KEYS)
 
 
 def channel_totals_table(spark: SparkSession, out_root: str) -> DataFrame:
