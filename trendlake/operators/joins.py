@@ -1,4 +1,10 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Join helpers that broadcast only a side whose size has been checked.
+
+Use them for small input tables, where the check reads a few rows. A small side that
+is derived from big data (a per-region aggregate) is joined plainly instead: adaptive
+execution measures its shuffle output and switches to a broadcast join at runtime,
+without computing the side twice.
+"""
 
 from __future__ import annotations
 

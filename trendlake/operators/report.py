@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.formatting import date_label, thousands, watch_url
-from trendlake.operators.joins import join_small
 
 DEFAULT_RANGE_DAYS = 7
 LEADERBOARD_SIZE = 10
 # Most columns a pivot may produce, as Spark's own pivot bound.
 MAX_PIVOT_VALUES = 10_000
-# Bound for broadcasting per-region date and category lists.
-MAX_BROADCAST_REGION_ROWS = 1_000_000
 
 
 def date_bounds(daily: DataFrame) -> DataFrame:
@@ -125,7 +122,8 @@ def resolve_selections(selections: DataFrame, daily: DataFrame) -> DataFrame:
     (empty list) or 'listed'.
     """
     newest = daily.groupBy("region_code").agg(F.max("ingestion_date").alias("_newest"))
-    sel = join_small(selections, newest, ["region_code"], "left", MAX_BROADCAST_REGION_ROWS)
+    # One row per region: adaptive execution sees its measured size and broadcasts it.
+    sel = selections.join(newest, ["region_code"], "left")
     snap = F.coalesce(F.col("end_date"), F.col("_newest"))
     mode = (F.when(F.col("categories").isNull(), "named")
             .when(F.size("categories") == 0, "all").otherwise("listed"))
@@ -161,8 +159,7 @@ def selection_view_series(selections: DataFrame, daily: DataFrame) -> DataFrame:
     """
     bounds = daily.groupBy("region_code").agg(F.min("ingestion_date").alias("_lo"),
                                               F.max("ingestion_date").alias("_hi"))
-    sel = (join_small(resolve_selections(selections, daily), bounds, ["region_code"], "inner",
-                      MAX_BROADCAST_REGION_ROWS)
+    sel = (resolve_selections(selections, daily).join(bounds, ["region_code"])
            .where(F.col("range_start") <= F.col("snapshot_date"))
            .withColumn("_from", F.greatest("range_start", "_lo"))
            .withColumn("_to", F.least("snapshot_date", "_hi"))

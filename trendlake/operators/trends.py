@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.parsing import duration_seconds, hours_between, normalize_tag, snapshot_instant
-from trendlake.operators.joins import join_small
-
-# Bound for broadcasting per-region date lists (regions x days).
-MAX_BROADCAST_REGION_DAYS = 1_000_000
 
 
 def _with_instant(silver: DataFrame) -> DataFrame:
@@ -87,7 +83,8 @@ def dropped_out_videos(silver: DataFrame) -> DataFrame:
     presence = (silver.where(F.col("video_id").isNotNull())
                 .select("region_code", "ingestion_date", "video_id").distinct())
     dates = region_dates(presence).select("region_code", "ingestion_date", "next_date")
-    moved = (join_small(presence, dates, ["region_code", "ingestion_date"], "inner", MAX_BROADCAST_REGION_DAYS)
+    # The region date list is small; adaptive execution broadcasts it from its measured size.
+    moved = (presence.join(dates, ["region_code", "ingestion_date"])
              .where(F.col("next_date").isNotNull())
              .select("region_code", F.col("next_date").alias("ingestion_date"), "video_id",
                      F.col("ingestion_date").alias("previous_date")))
