@@ -61,10 +61,12 @@ def video_observations(silver_days: DataFrame) -> DataFrame:
 def merge_video_state(state: DataFrame, observations: DataFrame) -> DataFrame:
     """Merge candidates into the state: the newest snapshot wins, older ones never overwrite.
 
-    Rows of each video are pre-reduced to one candidate per task (partial aggregate of
-    first/last instants and regions), then one window picks the latest row.
+    The first instant and the regions are a partially aggregated group-by; the latest
+    row is picked by one window over the video's distinct candidates.
     """
-    both = state.select(*STATE_COLUMNS).unionByName(observations.select(*STATE_COLUMNS))
+    # Identical candidates collapse first (a partial aggregate), so a video's window
+    # partition holds its distinct snapshot rows, never its copies.
+    both = state.select(*STATE_COLUMNS).unionByName(observations.select(*STATE_COLUMNS)).distinct()
     spans = (both.groupBy("video_id")
              .agg(F.min("first_seen_at").alias("first_seen_at"),
                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("regions")))).alias("regions")))

@@ -24,19 +24,23 @@ def dedup_latest_snapshot(silver: DataFrame) -> DataFrame:
 
     Ties inside that file go to the greatest views, likes, comments, then the text
     columns ascending; ``snapshots`` counts all of the video's rows that day.
+    Identical rows are first collapsed with a count (a partial aggregate), so a window
+    partition holds a video's distinct variants of the day, never its copies.
     """
     keys = ["region_code", "ingestion_date", "video_id"]
+    cols = keys + ["snapshot_time", "video_title", "channel_title", "category_name",
+                   "view_count", "like_count", "comment_count"]
+    variants = (silver.where(F.col("video_id").isNotNull())
+                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     w = Window.partitionBy(*keys).orderBy(
         F.col("snapshot_time").desc_nulls_last(), F.col("view_count").desc_nulls_last(),
         F.col("like_count").desc_nulls_last(), F.col("comment_count").desc_nulls_last(),
         F.col("video_title").asc_nulls_last(), F.col("channel_title").asc_nulls_last(),
         F.col("category_name").asc_nulls_last())
-    return (silver.where(F.col("video_id").isNotNull())
-            .select(*keys, "snapshot_time", "video_title", "channel_title", "category_name",
-                    "view_count", "like_count", "comment_count")
+    return (variants
             .withColumn("_rn", F.row_number().over(w))
-            .withColumn("snapshots", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-            .where(F.col("_rn") == 1).drop("_rn"))
+            .withColumn("snapshots", F.sum("_copies").over(Window.partitionBy(*keys)))
+            .where(F.col("_rn") == 1).drop("_rn", "_copies"))
 
 
 def video_daily_growth(latest: DataFrame) -> DataFrame:
