@@ -101,6 +101,13 @@ def silver_rows(items: DataFrame, docs: DataFrame, processed_at: dt.datetime | N
     return enriched.select(*cols, clock.cast("timestamp").alias("processed_timestamp"), *extra)
 
 
+def stamp(df: DataFrame, date, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Add the audit columns: the run's clock and the ingestion date being processed."""
+    clock = F.lit(processed_at) if processed_at is not None else F.current_timestamp()
+    return df.withColumns({"processed_timestamp": clock.cast("timestamp"),
+                           "ingestion_date": F.lit(date).cast("date")})
+
+
 def published(silver: DataFrame) -> DataFrame:
     """Silver in exactly the published columns."""
     return silver.select(*SILVER_COLUMNS)

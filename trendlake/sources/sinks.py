@@ -1,6 +1,6 @@
 """Writers for silver and gold tables: idempotent partition replacement and whole-table overwrite.
 
-Tables are Parquet folders partitioned by date. Replacement follows the contract of a
+Tables are Parquet folders partitioned by date. Replacement behaves like a
 transactional ``replaceWhere``: exactly the named dates change, rows outside them are
 refused before anything is written, and a named date without rows is emptied. Plain
 Parquet gives readers no isolation while a write runs; pass ``fmt`` to use a
