@@ -289,3 +289,24 @@ def versions_from_rows(rows: DataFrame) -> DataFrame:
     return (starts.withColumn("version", F.row_number().over(wv).cast("int"))
             .withColumn("valid_to", F.lead("instant").over(wv))
             .select("video_id", "version", "video_title", F.col("instant").alias("valid_from"), "valid_to"))
+
+
+def channel_reach(silver: DataFrame) -> DataFrame:
+    """How widely each exact channel title trends: regions, days, videos, entries and span."""
+    return (silver.where(F.col("channel_title").isNotNull())
+            .groupBy("channel_title")
+            .agg(F.countDistinct("region_code").alias("regions"),
+                 F.countDistinct("ingestion_date").alias("days"),
+                 F.countDistinct("video_id").alias("videos"),
+                 F.count(F.lit(1)).alias("entries"),
+                 F.min("ingestion_date").alias("first_date"),
+                 F.max("ingestion_date").alias("last_date")))
+
+
+def publish_hour_profile(silver: DataFrame) -> DataFrame:
+    """Distinct trending videos per region by the UTC hour of their earliest publication time."""
+    first = (silver.where(F.col("video_id").isNotNull() & F.col("publish_timestamp").isNotNull())
+             .groupBy("region_code", "video_id").agg(F.min("publish_timestamp").alias("_published")))
+    hour = F.floor(F.pmod(F.unix_seconds("_published"), F.lit(86400)) / 3600).cast("int")
+    return (first.groupBy("region_code", hour.alias("publish_hour"))
+            .agg(F.count(F.lit(1)).alias("videos")))

@@ -113,6 +113,16 @@ def count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.count_regressions(_silver(spark, data_dir))
 
 
+def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each channel trends across regions, days and videos."""
+    return trends.channel_reach(_silver(spark, data_dir))
+
+
+def publish_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC publication hour of each region's trending videos."""
+    return trends.publish_hour_profile(_silver(spark, data_dir))
+
+
 def approx_distinct_videos_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct videos per region and day."""
     return approx.approx_distinct_videos_daily(_silver(spark, data_dir))
@@ -304,3 +314,17 @@ norm AS (SELECT DISTINCT rid, region_code, ingestion_date, video_id,
          WHERE t IS NOT NULL)
 SELECT region_code, ingestion_date, tag, count(*) AS entries, count(DISTINCT video_id) AS videos
 FROM norm WHERE tag <> '' GROUP BY ALL"""
+
+CHANNEL_REACH_SQL = _W + """
+x AS (SELECT 1)
+SELECT channel_title, count(DISTINCT region_code) AS regions, count(DISTINCT ingestion_date) AS days,
+  count(DISTINCT video_id) AS videos, count(*) AS entries, min(ingestion_date) AS first_date,
+  max(ingestion_date) AS last_date
+FROM silver WHERE channel_title IS NOT NULL GROUP BY ALL"""
+
+PUBLISH_HOUR_PROFILE_SQL = _W + """
+f AS (SELECT region_code, video_id, min(publish_timestamp) AS published FROM silver
+      WHERE video_id IS NOT NULL AND publish_timestamp IS NOT NULL GROUP BY ALL)
+SELECT region_code, CAST(floor((epoch(published)::BIGINT % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS publish_hour,
+  count(*) AS videos
+FROM f GROUP BY ALL"""
