@@ -29,12 +29,14 @@ def item_json() -> F.Column:
 def write_snapshot_lines(lines: DataFrame, root: str, order_by: list[str] | None = None) -> None:
     """Write (region_code, ingestion_date, snapshot_time, item_json) rows as JSON Lines folders.
 
-    Each snapshot is written by one task so its file keeps the item order; a snapshot is
-    one API listing, which the API bounds in size.
+    With ``order_by`` each snapshot is written by one task, sorted, so its file keeps the
+    item order (a fetch run's list, which the API bounds in size). Without it the rows
+    are rebalanced, so adaptive execution splits an oversized snapshot across tasks.
     """
-    out = lines.repartition(*SNAPSHOT_KEYS)
     if order_by:
-        out = out.sortWithinPartitions(*SNAPSHOT_KEYS, *order_by)
+        out = lines.repartition(*SNAPSHOT_KEYS).sortWithinPartitions(*SNAPSHOT_KEYS, *order_by)
+    else:
+        out = lines.hint("rebalance", *SNAPSHOT_KEYS)
     (out.select(F.col("item_json").alias("value"), *SNAPSHOT_KEYS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SNAPSHOT_KEYS).text(root))
