@@ -29,3 +29,19 @@ def test_most_liked_limits_each_group_before_the_shuffle(spark, small_dir):
 def test_leaderboard_is_a_bounded_top_k(spark, small_dir):
     df = reports.channel_leaderboard(spark, small_dir)
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().toString()
+
+
+def test_silver_table_date_filter_prunes_partitions(spark, small_dir, capsys):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from trendlake.plans import daily
+    from trendlake.plans.lake import fresh_lake
+    from trendlake.sources import tables
+    lake = fresh_lake(spark, "test-prune")
+    daily.rebuild_silver(tables.trending_items(spark, small_dir), tables.category_docs(spark, small_dir), lake)
+    rows = daily.read_silver(spark, lake).where(F.col("ingestion_date") == dt.date(2025, 8, 1))
+    gold.daily_category_performance(rows).explain("formatted")
+    text = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(ingestion_date" in text and "2025-08-01" in text
