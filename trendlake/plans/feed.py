@@ -18,8 +18,11 @@ from trendlake.sources import tables
 
 
 def run_clock() -> dt.datetime:
-    """The run's clock: one value stamped on every row a run writes."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The run's clock: one value stamped on every row a run writes.
+
+    Time-zone aware, so it is the same instant whatever the session time zone.
+    """
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def silver(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ("snapshot_time",),
