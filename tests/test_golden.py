@@ -23,7 +23,7 @@ ITEMS = [
     ("2025-06-08", "170000", "a", "Alfa", "10", "3000000200", "70", "7"),
 ]
 CATEGORIES = [("1", "Film & Animation"), ("10", "Music"), ("20", "Gaming")]
-D7, D8 = dt.date(2025, 6, 7), dt.date(2025, 6, 8)
+JUNE_7, JUNE_8 = dt.date(2025, 6, 7), dt.date(2025, 6, 8)
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +47,9 @@ def _rows(df, *cols):
 def test_daily_category_performance(silver):
     got = _rows(gold.daily_category_performance(silver), "ingestion_date", "category_name", "total_views",
                 "total_likes", "total_comments", "video_count")
-    want = [(D7, "Gaming", 200, 50, None, 1), (D7, "Music", 3000000000, 50, 5, 1), (D7, None, 30, None, 1, 1),
-            (D8, "Film & Animation", 400, None, None, 1), (D8, "Music", 6000000300, 130, 13, 2),
-            (D8, None, 40, 90, 2, 1)]
+    want = [(JUNE_7, "Gaming", 200, 50, None, 1), (JUNE_7, "Music", 3000000000, 50, 5, 1), (JUNE_7, None, 30, None, 1, 1),
+            (JUNE_8, "Film & Animation", 400, None, None, 1), (JUNE_8, "Music", 6000000300, 130, 13, 2),
+            (JUNE_8, None, 40, 90, 2, 1)]
     assert got == sorted(want, key=repr)
 
 
@@ -62,7 +62,7 @@ def test_channel_leaderboard_order(silver):
 def test_most_liked_breaks_ties_on_views(silver):
     got = _rows(gold.daily_most_liked(silver), "ingestion_date", "video_id", "category_name", "view_count",
                 "like_count")
-    assert got == [(D7, "a", "Music", 3000000000, 50), (D8, "c", None, 40, 90)]
+    assert got == [(JUNE_7, "a", "Music", 3000000000, 50), (JUNE_8, "c", None, 40, 90)]
 
 
 @pytest.mark.parametrize("categories,want", [
@@ -72,20 +72,20 @@ def test_most_liked_breaks_ties_on_views(silver):
 ])
 def test_snapshot_kpis(silver, categories, want):
     daily = gold.daily_category_performance(silver)
-    got = report.snapshot_kpis(report.region_snapshot(daily, "PL", D8, categories)).collect()
+    got = report.snapshot_kpis(report.region_snapshot(daily, "PL", JUNE_8, categories)).collect()
     assert [(r.views, r.likes, r.videos) for r in got] == [want]
 
 
 def test_views_pivot_default_range(silver):
     daily = gold.daily_category_performance(silver)
-    series = report.views_series(daily, "PL", D8 - dt.timedelta(days=7), D8)
+    series = report.views_series(daily, "PL", JUNE_8 - dt.timedelta(days=7), JUNE_8)
     got = [tuple(r) for r in report.views_pivot(series).collect()]
     assert report.views_pivot(series).columns == ["ingestion_date", "Film & Animation", "Gaming", "Music"]
-    assert got == [(D7, 0, 200, 3000000000), (D8, 400, 0, 6000000300)]
+    assert got == [(JUNE_7, 0, 200, 3000000000), (JUNE_8, 400, 0, 6000000300)]
 
 
 def test_top_video_card_label_and_link(silver):
-    card = report.top_video_card(gold.daily_most_liked(silver)).where(F.col("ingestion_date") == D7).collect()[0]
+    card = report.top_video_card(gold.daily_most_liked(silver)).where(F.col("ingestion_date") == JUNE_7).collect()[0]
     assert card.date_label == "June 07, 2025"
     assert card.likes_text == "50"
     assert card.watch_url == "https://video.example/watch?v=a"
