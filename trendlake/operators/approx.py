@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.session import cut_lineage
+
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Below this estimate a group is recounted exactly, so small counts are exact.
@@ -26,6 +28,8 @@ def approx_distinct_videos_daily(silver: DataFrame) -> DataFrame:
     rows only, which keeps small counts exact without an exact pass over big groups.
     """
     keys = ["region_code", "ingestion_date"]
+    # The narrow rows are read twice (estimate, then exact recount): materialise them once.
+    silver = cut_lineage(silver.select(*keys, "video_id"))
     est = (silver.groupBy(*keys)
            .agg(F.approx_count_distinct("video_id", DISTINCT_RSD).alias("_est"),
                 F.count(F.lit(1)).alias("entries")))

@@ -42,7 +42,8 @@ def classify_pages(pages: DataFrame) -> DataFrame:
                      .otherwise(F.col("page_no") == F.col("_prev_no") + 1))
          .withColumn("_blocked", F.coalesce(
              F.sum(F.when(~F.col("_continues") | ~F.col("_in_order"), 1).otherwise(0)).over(before), F.lit(0)))
-         .withColumn("used", (F.col("_blocked") == 0) & F.col("_in_order") & F.col("good")))
+         .withColumn("used", (F.col("_blocked") == 0) & F.col("_in_order") & F.col("good"))
+         .withColumn("run_started", F.min("fetched_at").over(Window.partitionBy("run_id"))))
     return p.drop("_parsed", "_prev_no", "_continues")
 
 
@@ -51,19 +52,18 @@ def page_items(pages: DataFrame) -> DataFrame:
     used = classify_pages(pages).where(F.col("used"))
     w = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = used.withColumn("_offset", F.coalesce(F.sum(F.size("items")).over(w), F.lit(0)))
-    items = offsets.select("run_id", "region_code", "fetched_at", "page_no", "_offset",
+    items = offsets.select("run_id", "region_code", "fetched_at", "run_started", "page_no", "_offset",
                            F.posexplode("items").alias("_pos", "item_json"))
-    return items.select("run_id", "region_code", "fetched_at", "page_no",
+    return items.select("run_id", "region_code", "fetched_at", "run_started", "page_no",
                         (F.col("_offset") + F.col("_pos")).cast("int").alias("item_no"),
                         F.get_json_object("item_json", "$.id").alias("video_id"), "item_json")
 
 
 def run_items(pages: DataFrame) -> DataFrame:
     """Kept items of each run with the run's UTC date and HHmmss from its earliest fetch."""
-    first = pages.groupBy("run_id").agg(F.min("fetched_at").alias("_started"))
-    return (page_items(pages).join(first, "run_id")
-            .select("run_id", "region_code", utc_date("_started").alias("ingestion_date"),
-                    utc_hhmmss("_started").alias("snapshot_time"), "item_no", "video_id", "item_json"))
+    return (page_items(pages)
+            .select("run_id", "region_code", utc_date("run_started").alias("ingestion_date"),
+                    utc_hhmmss("run_started").alias("snapshot_time"), "item_no", "video_id", "item_json"))
 
 
 def truncated_runs_report(pages: DataFrame) -> DataFrame:

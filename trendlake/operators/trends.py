@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.parsing import duration_seconds, hours_between, normalize_tag, snapshot_instant
+from trendlake.session import cut_lineage
 
 
 def _with_instant(silver: DataFrame) -> DataFrame:
@@ -84,8 +85,9 @@ def region_dates(presence: DataFrame) -> DataFrame:
 
 def dropped_out_videos(silver: DataFrame) -> DataFrame:
     """Videos present on a region's previous date with rows and absent on this one."""
-    presence = (silver.where(F.col("video_id").isNotNull())
-                .select("region_code", "ingestion_date", "video_id").distinct())
+    # Read three times below: materialised once so silver is not recomputed per branch.
+    presence = cut_lineage(silver.where(F.col("video_id").isNotNull())
+                           .select("region_code", "ingestion_date", "video_id").distinct())
     dates = region_dates(presence).select("region_code", "ingestion_date", "next_date")
     # The region date list is small; adaptive execution broadcasts it from its measured size.
     moved = (presence.join(dates, ["region_code", "ingestion_date"])
@@ -160,8 +162,9 @@ def region_overlap_daily(silver: DataFrame) -> DataFrame:
     Videos are first grouped by the exact set of regions they reached that day, so
     region pairs are expanded once per distinct set instead of once per video.
     """
-    presence = (silver.where(F.col("video_id").isNotNull())
-                .select("ingestion_date", "video_id", "region_code").distinct())
+    # Read twice below: materialised once so silver is not recomputed per branch.
+    presence = cut_lineage(silver.where(F.col("video_id").isNotNull())
+                           .select("ingestion_date", "video_id", "region_code").distinct())
     sizes = presence.groupBy("ingestion_date", "region_code").agg(F.count(F.lit(1)).alias("n"))
     sets = (presence.groupBy("ingestion_date", "video_id")
             .agg(F.array_sort(F.collect_list("region_code")).alias("regions"))

@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from trendlake.operators import gold, report
 from trendlake.plans.feed import SILVER_SQL_CTES, silver
+from trendlake.session import cut_lineage
 from trendlake.sources import tables
 
 # Home region of the dashboard.
 HOME_REGION = "PL"
+# Silver columns the dashboard's gold tables read.
+REPORT_COLUMNS = ["region_code", "ingestion_date", "video_id", "video_title", "channel_title", "category_name",
+                  "view_count", "like_count", "comment_count"]
 
 
-def _daily(spark, data_dir):
-    return gold.daily_category_performance(silver(spark, data_dir, extra=()))
+def _daily(spark, data_dir, reused: bool = False):
+    """The daily category totals; materialised once when a report reads them more than once.
+
+    Each branch of a plan prunes its own columns, so Spark cannot share one computation
+    between branches; a checkpointed copy (gold-sized) is read instead.
+    """
+    daily = gold.daily_category_performance(silver(spark, data_dir, extra=()))
+    return cut_lineage(daily) if reused else daily
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +39,12 @@ def category_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_kpis(spark: SparkSession, data_dir: str, region: str = HOME_REGION) -> DataFrame:
     """KPIs of a region's newest date under the default category selection."""
-    return report.snapshot_kpis(report.region_snapshot(_daily(spark, data_dir), region))
+    return report.snapshot_kpis(report.region_snapshot(_daily(spark, data_dir, reused=True), region))
 
 
 def views_by_category(spark: SparkSession, data_dir: str, region: str = HOME_REGION) -> DataFrame:
     """Bar-chart rows of a region's newest date under the default category selection."""
-    return report.views_by_category(report.region_snapshot(_daily(spark, data_dir), region))
+    return report.views_by_category(report.region_snapshot(_daily(spark, data_dir, reused=True), region))
 
 
 def top_video_card(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +55,7 @@ def top_video_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def views_pivot(spark: SparkSession, data_dir: str, region: str = HOME_REGION, start=None, end=None,
                 categories: list[str] | None = None) -> DataFrame:
     """Date by category matrix of views over a region's selected range (default: last 8 dates)."""
-    daily = _daily(spark, data_dir)
+    daily = _daily(spark, data_dir, reused=True)
     bounds = report.date_bounds(daily.where(F.col("region_code") == region)).collect()
     if not bounds:
         return spark.createDataFrame([], "ingestion_date date")
@@ -62,24 +72,27 @@ def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot KPIs of every saved dashboard selection."""
-    return report.selection_kpis(tables.dashboard_selections(spark, data_dir), _daily(spark, data_dir))
+    return report.selection_kpis(tables.dashboard_selections(spark, data_dir), _daily(spark, data_dir, reused=True))
 
 
 def selection_view_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled views-over-time rows of every saved dashboard selection."""
-    return report.selection_view_series(tables.dashboard_selections(spark, data_dir), _daily(spark, data_dir))
+    return report.selection_view_series(tables.dashboard_selections(spark, data_dir),
+                                        _daily(spark, data_dir, reused=True))
 
 
 def trend_report(spark: SparkSession, data_dir: str, region: str = HOME_REGION, start=None, end=None,
                  categories: list[str] | None = None) -> DataFrame:
-    """The dashboard's five results for one selection, stacked as (section, row_no, row) JSON rows.
+    """The dashboard's five results for one selection, stacked as (section, row JSON) rows.
 
     ``report.trend_report`` returns the five lazy DataFrames themselves; this job stacks
     them so one DataFrame carries the whole report.
     """
-    rows = silver(spark, data_dir, extra=())
-    parts = report.trend_report(gold.daily_category_performance(rows), gold.channel_performance(rows),
-                                gold.daily_most_liked(rows), region, start, end, categories)
+    # Three gold tables come from the same rows: materialise the columns they need once.
+    rows = cut_lineage(silver(spark, data_dir, extra=()).select(*REPORT_COLUMNS))
+    daily = cut_lineage(gold.daily_category_performance(rows))
+    parts = report.trend_report(daily, gold.channel_performance(rows), gold.daily_most_liked(rows),
+                                region, start, end, categories)
     stacked = None
     for name, df in parts.items():
         part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row"))
