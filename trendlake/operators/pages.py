@@ -23,7 +23,8 @@ BODY_SCHEMA = "struct<items:array<string>,nextPageToken:string>"
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Each stored page once, with whether it is good, its token state and whether it is used.
 
-    Adds ``good``, ``token`` (NULL when absent), ``items``, ``used`` and ``stop_here``.
+    Adds ``good``, ``token`` (NULL when absent), ``items``, ``used`` and ``run_started``
+    (the run's earliest fetch time).
     """
     distinct = pages.dropDuplicates(["run_id", "page_no"])
     body = F.from_json("body", BODY_SCHEMA)
