@@ -45,7 +45,8 @@ def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
         guarded = df.withColumn(partition_col, F.when(col.isin(wanted), col).otherwise(
             F.raise_error(F.concat(F.lit(_OUT_OF_RANGE), F.coalesce(col.cast("string"), F.lit("NULL"))))))
     seen = Observation(f"partitions-{uuid.uuid4().hex}")
-    observed = guarded.observe(seen, F.collect_set(col).alias("dates"), F.count(F.lit(1)).alias("rows"))
+    # A set of dates, which a retried task cannot inflate.
+    observed = guarded.observe(seen, F.collect_set(col).alias("dates"))
     try:
         (observed.hint("rebalance", partition_col)
          .write.mode("overwrite")
