@@ -81,3 +81,15 @@ def test_storage_to_silver_takes_newest_dated_folder(spark, root):
     assert {str(r.ingestion_date) for r in rows} == {"2025-06-08"}
     assert sorted(r.video_id or "" for r in rows) == ["a", "b"]
     assert {r.view_count for r in rows} == {5, None}
+
+
+def test_command_line_runs_storage_and_gold(spark, root):
+    from trendlake.__main__ import run
+    cats = tempfile.mkdtemp(prefix="cats-")
+    _write(cats, "PL.json", {"items": [{"id": "10", "snippet": {"title": "Music"}}]})
+    _write(root, "PL/2025-06-08/trending_videos_170000.json", FILE_A)
+    lake = tempfile.mkdtemp(prefix="lake-")
+    assert run(spark, ["storage", "--bronze", root, "--categories", cats, "--lake", lake]) == 2
+    assert run(spark, ["gold", "--lake", lake]) == 2
+    docs = bronze.read_category_folder(spark, cats).collect()
+    assert [(d.region_code, d.items[0].snippet.title) for d in docs] == [("PL", "Music")]

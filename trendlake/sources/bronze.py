@@ -90,6 +90,15 @@ def read_category_documents(spark: SparkSession, paths: dict[str, str]) -> DataF
     return out
 
 
+def read_category_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``REGION.json`` category document in a folder, as the category_docs table."""
+    doc = T.StructType([f for f in schemas.CATEGORY_DOCS.fields if f.name != "region_code"])
+    raw = (spark.read.schema(doc).option("multiLine", True).option("mode", "FAILFAST")
+           .json(f"{folder.rstrip('/')}/*.json"))
+    region = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1)
+    return raw.select(region.alias("region_code"), *doc.fieldNames())
+
+
 def list_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Every file under the bronze root as (path, size_bytes, modified_at), like the listing table.
 
