@@ -115,19 +115,36 @@ def test_video_state_older_never_overwrites(spark, small_dir):
     assert sorted(rows_of_spark(view(inc)), key=repr) == sorted(rows_of_spark(view(full)), key=repr)
 
 
-def test_title_history_merges_days_in_order(spark, small_dir):
+def test_title_history_merges_days_in_any_order(spark, small_dir):
     from trendlake.operators import trends
     from trendlake.plans.feed import silver
     rows = silver(spark, small_dir)
     dates = sorted(r[0] for r in rows.select("ingestion_date").distinct().collect())
     lake = fresh_lake(spark, "test-titles")
     cut = dates[len(dates) // 2]
-    state.merge_title_day(spark, lake, rows.where(F.col("ingestion_date") < cut), 0)
-    merged = state.merge_title_day(spark, lake, rows.where(F.col("ingestion_date") >= cut), 1)
+    # Later days first, then the earlier ones arrive late, then a rerun of one of them.
+    state.merge_title_days(spark, lake, rows.where(F.col("ingestion_date") >= cut), 0)
+    state.merge_title_days(spark, lake, rows.where(F.col("ingestion_date") < cut), 1)
+    merged = state.merge_title_days(spark, lake, rows.where(F.col("ingestion_date") == dates[0]), 2)
     full = trends.title_versions(rows)
     assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(full.select(*merged.columns)), key=repr)
 
 
+def test_title_history_handles_a_late_title_inside_a_version(spark):
+    import datetime as dt
+    from trendlake.operators import trends
+    # Made-up rows: video v is titled A on days 1, 3 and 5; a late file adds title B on day 2.
+    base = [("PL", dt.date(2025, 6, d), "v", "A", "050000") for d in (1, 3, 5)]
+    late = [("PL", dt.date(2025, 6, 2), "v", "B", "050000")]
+    schema = "region_code string, ingestion_date date, video_id string, video_title string, snapshot_time string"
+    lake = fresh_lake(spark, "test-titles-late")
+    state.merge_title_days(spark, lake, spark.createDataFrame(base, schema), 0)
+    merged = state.merge_title_days(spark, lake, spark.createDataFrame(late, schema), 1)
+    want = trends.title_versions(spark.createDataFrame(base + late, schema))
+    assert [r.video_title for r in merged.orderBy("version").collect()] == ["A", "B", "A"]
+    assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(want.select(*merged.columns)), key=repr)
+
+
 def test_relayout_round_trip(spark, small_dir):
     out = bronze.bronze_relayout(spark, small_dir)
     items = tables.trending_items(spark, small_dir)
@@ -135,3 +152,19 @@ def test_relayout_round_trip(spark, small_dir):
     assert sorted(rows_of_spark(out), key=repr) == sorted(rows_of_spark(want.select(*out.columns)), key=repr)
     parsed = out.select(F.from_json("item_json", "struct<id:string>").alias("j")).where(F.col("j.id").isNotNull())
     assert parsed.count() > 0
+
+
+def test_title_history_rerun_of_a_shrunk_day(spark):
+    import datetime as dt
+    from trendlake.operators import trends
+    # Made-up rows: day 2 first carries title B for v, then is reprocessed without v.
+    schema = "region_code string, ingestion_date date, video_id string, video_title string, snapshot_time string"
+    day1 = [("PL", dt.date(2025, 6, 1), "v", "A", "050000")]
+    day2 = [("PL", dt.date(2025, 6, 2), "v", "B", "050000"), ("PL", dt.date(2025, 6, 2), "w", "C", "050000")]
+    day2_again = [("PL", dt.date(2025, 6, 2), "w", "C", "050000")]
+    lake = fresh_lake(spark, "test-titles-shrunk")
+    state.merge_title_days(spark, lake, spark.createDataFrame(day1, schema), 0)
+    state.merge_title_days(spark, lake, spark.createDataFrame(day2, schema), 1)
+    merged = state.merge_title_days(spark, lake, spark.createDataFrame(day2_again, schema), 2)
+    want = trends.title_versions(spark.createDataFrame(day1 + day2_again, schema))
+    assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(want.select(*merged.columns)), key=repr)

@@ -9,6 +9,8 @@ or twice with the same final table:
 * a video's state keeps its latest snapshot row (greatest instant, then views, then
   region), the least and greatest instant and the set of regions, all of which merge
   by max, min and union.
+* the title history keeps its distinct observations per date; merging a date replaces
+  that date's observations and rebuilds the versions of the videos it touched.
 """
 
 from __future__ import annotations
@@ -84,12 +86,15 @@ def video_state_view(state: DataFrame) -> DataFrame:
                         F.size("regions").cast("long").alias("regions_seen"))
 
 
-def merge_title_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge a new day's (video_id, instant, video_title) rows into the title history.
+def merge_title_history(history: DataFrame, observations: DataFrame, touched: DataFrame) -> DataFrame:
+    """Title history after new observations of the ``touched`` videos.
 
-    Each existing version contributes its first row, so a new title closes the open
-    version and a returning title opens a new one. Days must be merged in order of
-    their instants; a day older than the history is rebuilt from silver instead.
+    ``observations`` holds every distinct (video_id, instant, video_title) seen so far,
+    the new day included. Only the touched videos' versions are rebuilt from their
+    observations; every other video keeps its rows. So a late day, older than days
+    already merged, still splits or closes the right versions.
     """
-    starts = history.select("video_id", F.col("valid_from").alias("instant"), "video_title")
-    return versions_from_rows(starts.unionByName(new_rows.select("video_id", "instant", "video_title")).distinct())
+    ids = touched.select("video_id").distinct()
+    rebuilt = versions_from_rows(observations.join(ids, "video_id", "left_semi"))
+    kept = history.join(ids, "video_id", "left_anti")
+    return kept.unionByName(rebuilt.select(*history.columns))

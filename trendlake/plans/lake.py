@@ -41,6 +41,10 @@ class Lake:
     def title_history(self) -> str:
         return f"{self.root}/state/video_title_history"
 
+    @property
+    def title_observations(self) -> str:
+        return f"{self.root}/state/video_title_observations"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/bronze_quarantine"

@@ -12,6 +12,7 @@ from trendlake.functions.parsing import snapshot_instant
 from trendlake.operators import state, trends
 from trendlake.plans.feed import SILVER_SQL_CTES, silver
 from trendlake.plans.lake import Lake, fresh_lake
+from trendlake.session import cut_lineage
 from trendlake.sources import sinks, tables
 
 CONTRIBUTIONS = T.StructType([
@@ -81,11 +82,17 @@ def video_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_rows(silver_rows: DataFrame) -> DataFrame:
-    """(video_id, instant, video_title) rows that drive the title history."""
+    """(ingestion_date, video_id, instant, video_title) rows that drive the title history."""
     return (silver_rows.where(F.col("video_id").isNotNull() & F.col("video_title").isNotNull())
             .withColumn("instant", snapshot_instant("ingestion_date", "snapshot_time"))
             .where(F.col("instant").isNotNull())
-            .select("video_id", "instant", "video_title").distinct())
+            .select("ingestion_date", "video_id", "instant", "video_title").distinct())
+
+
+TITLE_OBSERVATIONS = T.StructType([
+    T.StructField("video_id", T.StringType()), T.StructField("instant", T.TimestampType()),
+    T.StructField("video_title", T.StringType()), T.StructField("ingestion_date", T.DateType()),
+])
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +103,24 @@ def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, _versioned(lake.title_history, 0), TITLE_HISTORY)
 
 
-def merge_title_day(spark: SparkSession, lake: Lake, silver_day: DataFrame, version: int) -> DataFrame:
-    """Merge one new day of silver into the title history, writing it as a new version."""
-    current = (tables.read_table(spark, _versioned(lake.title_history, version - 1), TITLE_HISTORY,
-                                 missing_ok=True)
+def merge_title_days(spark: SparkSession, lake: Lake, silver_days: DataFrame, version: int) -> DataFrame:
+    """Merge silver rows of one or more dates into the title history, in any order of dates.
+
+    The dates' distinct observations replace their partitions of the observation table
+    (so a rerun changes nothing), then the versions of the videos they touched are
+    rebuilt and the history is written as a new version.
+    """
+    rows = title_rows(silver_days).select(*TITLE_OBSERVATIONS.fieldNames())
+    dates = [r[0] for r in rows.select("ingestion_date").distinct().collect()]
+    # Videos the replaced partitions held before, kept before the files are replaced.
+    before = cut_lineage(tables.read_table(spark, lake.title_observations, TITLE_OBSERVATIONS, missing_ok=True)
+                         .where(F.col("ingestion_date").isin(dates)).select("video_id").distinct())
+    sinks.replace_partitions(rows, lake.title_observations, dates)
+    observations = tables.read_table(spark, lake.title_observations, TITLE_OBSERVATIONS)
+    touched = observations.where(F.col("ingestion_date").isin(dates)).select("video_id").unionByName(before)
+    current = (tables.read_table(spark, _versioned(lake.title_history, version - 1), TITLE_HISTORY, missing_ok=True)
                if version > 0 else spark.createDataFrame([], TITLE_HISTORY))
-    merged = state.merge_title_history(current, title_rows(silver_day))
+    merged = state.merge_title_history(current, observations.drop("ingestion_date"), touched)
     merged.write.mode("overwrite").parquet(_versioned(lake.title_history, version))
     return tables.read_table(spark, _versioned(lake.title_history, version), TITLE_HISTORY)
 
