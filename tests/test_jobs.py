@@ -23,6 +23,7 @@ PAIRS = {
     "channel_performance_merge": state,
     "video_latest_state_upsert": state,
     "video_title_history": state,
+    "ingest_trending_pages": bronze,
 }
 
 

@@ -139,3 +139,25 @@ def is_json_object(c) -> Column:
     """True when the text is a complete JSON object (a truncated body is not)."""
     t = _col(c)
     return F.coalesce(F.ltrim(t).startswith("{") & F.try_parse_json(t).isNotNull(), F.lit(False))
+
+
+# An escaped UTF-16 surrogate pair in JSON text, with the run of escaped backslashes
+# before it; the look-behind makes sure the pair itself is not an escaped backslash.
+_SURROGATE_PAIR = r"(?<!\\)(?:\\\\)*\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+
+
+def literal_supplementary(c) -> Column:
+    """JSON text with escaped surrogate pairs (emoji and other characters beyond the
+    Basic Multilingual Plane) written as the characters themselves; the JSON value is
+    unchanged, the text keeps non-ASCII characters as they were sent."""
+    t = _col(c)
+    pieces = F.split(t, _SURROGATE_PAIR, -1)
+    pairs = F.concat(F.regexp_extract_all(t, F.lit(_SURROGATE_PAIR), 0), F.array(F.lit("")))
+
+    def literal(m):
+        n = F.length(m)
+        char = F.decode(F.unhex(F.concat(F.substring(m, n - 9, 4), F.substring(m, n - 3, 4))), "UTF-16BE")
+        return F.when(n == 0, F.lit("")).otherwise(F.concat(F.substring(m, F.lit(1), n - 12), char))
+
+    rebuilt = F.array_join(F.zip_with(pieces, pairs, lambda p, m: F.concat(p, literal(m))), "")
+    return F.when(t.rlike(_SURROGATE_PAIR), rebuilt).otherwise(t)

@@ -7,7 +7,7 @@ without a next-page token (included). A page without ``items`` adds nothing. A g
 the page numbers ends the run as well, since the next page was never stored.
 
 Everything is a window over one run's few pages, partitioned by ``run_id``; items are
-kept as their original JSON text so unmodelled fields and non-ASCII text survive.
+kept as their JSON text, every field in its order and non-ASCII characters as sent.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.parsing import is_json_object, utc_date, utc_hhmmss
+from trendlake.functions.parsing import is_json_object, literal_supplementary, utc_date, utc_hhmmss
 
 BODY_SCHEMA = "struct<items:array<string>,nextPageToken:string>"
 
@@ -54,7 +54,10 @@ def page_items(pages: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = used.withColumn("_offset", F.coalesce(F.sum(F.size("items")).over(w), F.lit(0)))
     items = offsets.select("run_id", "region_code", "fetched_at", "run_started", "page_no", "_offset",
-                           F.posexplode("items").alias("_pos", "item_json"))
+                           F.posexplode("items").alias("_pos", "_raw"))
+    # The raw item text comes back with characters beyond the Basic Multilingual Plane
+    # escaped; write them as themselves so the text keeps what the API sent.
+    items = items.withColumn("item_json", literal_supplementary("_raw"))
     return items.select("run_id", "region_code", "fetched_at", "run_started", "page_no",
                         (F.col("_offset") + F.col("_pos")).cast("int").alias("item_no"),
                         F.get_json_object("item_json", "$.id").alias("video_id"), "item_json")

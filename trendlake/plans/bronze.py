@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.parsing import is_snapshot_path, path_date, path_region, path_snapshot_time
 from trendlake.operators import pages as page_ops
 from trendlake.plans.lake import fresh_lake
+from trendlake.plans.pages import PAGES_SQL
 from trendlake.sources import tables
 
 SNAPSHOT_KEYS = ["region_code", "ingestion_date", "snapshot_time"]
@@ -78,3 +79,18 @@ def ingest_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored API pages to landed bronze snapshots, one per run with items."""
     lake = fresh_lake(spark, "ingest_trending_pages")
     return land_runs(tables.api_pages(spark, data_dir), lake.landed_runs)
+
+
+INGEST_TRENDING_PAGES_SQL = PAGES_SQL + r""",
+it AS (SELECT run_id, region_code, page_no,
+         unnest(CAST(coalesce(json_extract(body, '$.items'), '[]') AS JSON[])) AS item,
+         generate_subscripts(CAST(coalesce(json_extract(body, '$.items'), '[]') AS JSON[]), 1) AS pos
+       FROM used WHERE used),
+o AS (SELECT run_id, page_no, coalesce(sum(json_array_length(coalesce(json_extract(body, '$.items'), '[]')))
+        OVER (PARTITION BY run_id ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offs
+      FROM used WHERE used),
+s AS (SELECT run_id, timezone('UTC', min(fetched_at)) AS started FROM api_pages GROUP BY run_id)
+SELECT it.run_id, it.region_code, CAST(s.started AS DATE) AS ingestion_date,
+  strftime(s.started, '%H%M%S') AS snapshot_time, CAST(o.offs + it.pos - 1 AS INTEGER) AS item_no,
+  json_extract_string(it.item, '$.id') AS video_id, CAST(it.item AS VARCHAR) AS item_json
+FROM it JOIN o USING (run_id, page_no) JOIN s USING (run_id)"""

@@ -21,7 +21,7 @@ def truncated_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The page rules in DuckDB SQL: pages once per run and number, good when status 200
 # with a whole JSON object body, used until the first bad page, gap or last token.
-_PAGES_SQL = r"""
+PAGES_SQL = r"""
 WITH p AS (SELECT DISTINCT ON (run_id, page_no) * FROM api_pages ORDER BY run_id, page_no),
 c AS (SELECT *, status = 200 AND coalesce(starts_with(ltrim(body), '{') AND json_valid(body), false) AS good FROM p),
 t AS (SELECT *, CASE WHEN good THEN json_extract_string(body, '$.nextPageToken') END AS token,
@@ -32,7 +32,7 @@ b AS (SELECT *, coalesce(sum(CASE WHEN NOT (good AND coalesce(token <> '', false
       FROM u),
 used AS (SELECT *, blocked = 0 AND in_order AND good AS used FROM b)"""
 
-PAGE_ITEMS_SQL = _PAGES_SQL + r""",
+PAGE_ITEMS_SQL = PAGES_SQL + r""",
 it AS (SELECT run_id, page_no, unnest(CAST(coalesce(json_extract(body, '$.items'), '[]') AS JSON[])) AS item,
          generate_subscripts(CAST(coalesce(json_extract(body, '$.items'), '[]') AS JSON[]), 1) AS pos
        FROM used WHERE used),
@@ -43,7 +43,7 @@ SELECT it.run_id, it.page_no, CAST(o.offs + it.pos - 1 AS INTEGER) AS item_no,
   json_extract_string(it.item, '$.id') AS video_id, CAST(it.item AS VARCHAR) AS item_json
 FROM it JOIN o USING (run_id, page_no)"""
 
-TRUNCATED_RUNS_REPORT_SQL = _PAGES_SQL + r""",
+TRUNCATED_RUNS_REPORT_SQL = PAGES_SQL + r""",
 last_used AS (SELECT run_id, arg_max_null(token, page_no) AS token, max(page_no) AS page_no FROM used WHERE used
               GROUP BY run_id),
 first_unused AS (SELECT run_id, arg_min_null(status, page_no) AS status, arg_min_null(in_order, page_no) AS in_order
