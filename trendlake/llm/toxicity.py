@@ -1,12 +1,11 @@
 """Toxicity by weak supervision: many voters, a label model and a linear classifier.
 
 Voters are insults of a lexicon, typographic patterns, and subwords that mark labelled
-toxic documents, so that insults of any language count. How often voters agree over the
-whole corpus tells how accurate each is, without labels: what two voters share beyond
-chance comes from the hidden label, except for pairs that share much more, such as
-overlapping subwords, which count as correlated and divide their weight. The model's
-posterior then labels a bounded sample of documents for a logistic regression, which is
-calibrated on given labels and scores every text.
+toxic documents, so that insults of any language count. The label model learns from which
+texts they mark how accurate each voter is, and from how often two of them agree over the
+whole corpus which are correlated, such as overlapping subwords; those share one vote. The
+model's posterior then labels a bounded sample of documents for a logistic regression,
+which is calibrated on given labels and scores every text.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from trendlake.llm import text as tx
 from trendlake.llm.sampling import bounded_sample
 
 #: Labelled documents per class, and documents for the classifier, at most.
-SAMPLE = 6000
+SAMPLE = 4000
 #: Common English insults.
 INSULTS = ("clown", "coward", "cretin", "disgusting", "dumbass", "fool", "garbage", "idiot", "imbecile", "jerk", "loser",
            "moron", "parasite", "pathetic", "pig", "scum", "stupid", "trash", "vermin", "worthless")
@@ -33,10 +32,13 @@ INSULTS = ("clown", "coward", "cretin", "disgusting", "dumbass", "fool", "garbag
 PATTERNS = (r"\b[A-Z]{4,}\b.*\b[A-Z]{4,}\b", r"!{3,}", r"\b\w\*{2,}\w*\b")
 GRAMS = (4, 6)
 BITS = 18
-#: Subwords that vote, and that the classifier may weigh.
-SUBWORD_VOTERS = 64
-FEATURES = 2048
+#: Subwords that vote, how many of them a toxic document should have, and subwords that the classifier may weigh.
+SUBWORD_VOTERS = 128
+VOTERS_EACH = 3
+FEATURES = 1024
 LEAST_ODDS = 8.0
+#: Given labels are held right so many times as often as wrong.
+LABEL_ODDS = 50.0
 LEAST_DOCS = 4
 TOXIC = 0.7
 
@@ -85,15 +87,29 @@ def _subword_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                       pa.array(counts[0, seen], pa.int64())], ["subword", "toxic", "clean"])
 
 
-def _agreement(batches: Iterator[pa.RecordBatch], model: Model, voters: int) -> Iterator[pa.RecordBatch]:
-    """How many documents of the partition each pair of voters marks; voter ``voters`` marks all."""
-    both = np.zeros((voters + 1, voters + 1), dtype=np.int64)
+def _picked(marks: np.ndarray, most: int) -> list[int]:
+    """Columns that together mark every row VOTERS_EACH times, as far as ``most`` columns can, greedily."""
+    wanted, free, picked = np.full(len(marks), VOTERS_EACH), marks.copy(), []
+    while len(picked) < most:
+        gain = free[wanted > 0].sum(axis=0)
+        if not len(gain) or gain.max() == 0:
+            break
+        best = int(gain.argmax())
+        picked.append(best)
+        wanted = wanted - free[:, best]
+        free[:, best] = 0
+    return picked
+
+
+def _agreement(batches: Iterator[pa.RecordBatch], model: Model, voters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How many documents of the partition each pair of voters marks; the last row and column count all documents."""
+    both = np.zeros((len(voters) + 1, len(voters) + 1), dtype=np.int64)
     for batch in batches:
         for first, last in tx.parts(batch["text"]):
-            votes = np.zeros((last - first, voters + 1), dtype=np.float32)
-            hits = _hits(batch["text"].slice(first, last - first), model)
-            votes[tuple(hits[hits[:, 1] < voters].T)] = 1
-            votes[:, voters] = 1
+            votes = np.zeros((last - first, model.features + 1), dtype=np.float32)
+            votes[tuple(_hits(batch["text"].slice(first, last - first), model).T)] = 1
+            votes[:, -1] = 1
+            votes = votes[:, [*voters, -1]]
             both += (votes.T @ votes).astype(np.int64)
     a, b = np.nonzero(both)
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(both[a, b])], ["a", "b", "n"])
@@ -109,43 +125,45 @@ def _features(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Re
                 [part["toxic"], pa.array([hits[a:b, 1] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64()))], ["toxic", "features"])
 
 
-def label_model(both: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Log-odds that each voter's mark adds, and the log-odds of a text without marks.
+def label_model(votes: np.ndarray, given: np.ndarray, both: np.ndarray, prior: float, turns: int = 20) -> np.ndarray:
+    """The chance that each row of ``votes`` is toxic, by expectation maximisation.
 
-    ``both`` counts documents that two voters mark; the last voter marks all of them. The
-    covariance of two voters is, by the hidden label alone, the product of their leanings.
-    Leanings are fitted to the pairs that agree with that; the others are correlated.
+    A voter either marks a text or abstains; how much a mark says follows from how often
+    it falls on texts held toxic and on others. The labels ``given`` are one more voter, of known
+    accuracy, which never abstains. ``both`` counts, over the corpus, the texts
+    that two voters mark (the last row and column count all texts): voters that agree more
+    than the label explains are correlated, and those that mark the same text share one vote.
     """
     total = max(both[-1, -1], 1)
     rate = both[-1, :-1] / total
     shared = both[:-1, :-1] / total - np.outer(rate, rate)
-    free = ~np.eye(len(rate), dtype=bool)
-    leaning = np.sqrt(np.maximum(shared * free, 0).sum(axis=1) / max(len(rate) - 1, 1))
-    for turn in range(60):
-        fit = (shared * free) @ leaning / np.maximum((free * leaning**2).sum(axis=1), 1e-12)
-        leaning = (leaning + np.maximum(fit, 0)) / 2
-        if turn == 20:
-            spread = np.sqrt(np.outer(rate * (1 - rate), rate * (1 - rate)))
-            correlated = (shared - np.outer(leaning, leaning)) > 0.5 * spread
-            np.fill_diagonal(correlated, False)
-            free &= ~correlated
-    gap = np.minimum(leaning / np.sqrt(prior * (1 - prior)), rate / prior)
-    least = 1 / total
-    hit = np.clip(rate + (1 - prior) * gap, least, 1 - least)
-    false = np.clip(rate - prior * gap, least, 1 - least)
-    weight = 1 / (1 + correlated.sum(axis=1))
-    marked, unmarked = np.log(hit / false) * weight, np.log((1 - hit) / (1 - false)) * weight
-    return marked - unmarked, float(np.log(prior / (1 - prior)) + unmarked.sum())
+    spread = np.sqrt(np.outer(rate * (1 - rate), rate * (1 - rate)))
+    own = np.where(given == 1, 1, -1) * np.log(LABEL_ODDS)
+    chance = given.astype(float)
+    for _ in range(turns):
+        hit = (chance @ votes + 0.1) / (chance.sum() + 1)
+        false = ((1 - chance) @ votes + 0.1) / ((1 - chance).sum() + 1)
+        explained = prior * (1 - prior) * np.outer(hit - false, hit - false)
+        correlated = shared - explained > 0.2 * spread
+        np.fill_diagonal(correlated, True)
+        sharing = np.maximum(votes @ correlated, 1)
+        chance = _sigmoid(np.log(prior / (1 - prior)) + own + (votes / sharing) @ np.log(hit / false))
+    return chance
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def _fitted(x: np.ndarray, y: np.ndarray, penalty: float, turns: int = 300) -> np.ndarray:
     """Logistic regression on soft labels by gradient descent with momentum; the last column of x is 1."""
-    w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    hold = np.full(len(w), penalty)
+    x, y = x.astype(np.float32, copy=False), y.astype(np.float32)
+    w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    hold = np.full(len(w), penalty, np.float32)
     hold[-1] = 0
-    rate = 4 / max((x * x).sum(axis=1).mean(), 1)
+    rate = np.float32(4 / max(np.einsum("ij,ij->i", x, x).mean(), 1))
     for _ in range(turns):
-        error = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y
+        error = _sigmoid(x @ w) - y
         speed = 0.9 * speed - rate * (x.T @ error / max(len(y), 1) + hold * w)
         w += speed
     return w
@@ -168,14 +186,6 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     for k, row in enumerate(marks):
         model.numbers[row["subword"]] = own + k
     model.features += len(marks)
-    voters = own + min(len(marks), SUBWORD_VOTERS)
-    pairs = (docs.select("text").mapInArrow(partial(_agreement, model=model, voters=voters), "a int, b int, n long")
-             .groupBy("a", "b").agg(F.sum("n").alias("n")).collect())
-    both = np.zeros((voters + 1, voters + 1))
-    for r in pairs:
-        both[r["a"], r["b"]] = r["n"]
-    prior = min(max((counts.get(1, 0) + 1) / (sum(counts.values()) + 2), 0.01), 0.5)
-    weight, base = label_model(both, prior)
     rows = chosen.mapInArrow(partial(_features, model=model), "toxic int, features array<long>").toArrow()
     chosen.unpersist()
     x = np.zeros((len(rows), model.features + 1), dtype=np.float32)
@@ -183,7 +193,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     for i, held in enumerate(rows["features"].to_numpy()):
         x[i, held.astype(np.int64)] = 1
     truth = np.array(rows["toxic"], dtype=np.float64)
-    posterior = 1 / (1 + np.exp(-np.clip(x[:, :voters] @ weight + base, -30, 30)))
+    subwords = _picked(x[truth == 1, own:-1].astype(int), SUBWORD_VOTERS)
+    voters = np.array([*range(own), *(own + k for k in subwords)])
+    pairs = (docs.select("text").mapInArrow(partial(_agreement, model=model, voters=voters), "a int, b int, n long")
+             .groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow())
+    both = np.zeros((len(voters) + 1, len(voters) + 1))
+    both[pairs["a"].to_numpy(), pairs["b"].to_numpy()] = pairs["n"].to_numpy()
+    prior = min(max((counts.get(1, 0) + 1) / (sum(counts.values()) + 2), 0.01), 0.5)
+    posterior = label_model(x[:, voters], truth, both, prior)
     fitted = _fitted(x, posterior, 1e-4)
     if len(set(truth)) == 2:
         score = x @ fitted
@@ -194,14 +211,23 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     return model
 
 
+def _toxicity(texts: pa.Array, model: Model) -> np.ndarray:
+    hits = _hits(texts, model)
+    return _sigmoid(np.bincount(hits[:, 0], model.weights[hits[:, 1]], len(texts)) + model.bias)
+
+
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in tx.parts(batch["text"]):
             part = batch.slice(first, last - first)
-            hits = _hits(part["text"], model)
-            total = np.bincount(hits[:, 0], model.weights[hits[:, 1]], len(part)) + model.bias
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))],
-                                             [*part.schema.names[:-1], "toxicity"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(_toxicity(part["text"], model))], ["doc_id", "toxicity"])
+
+
+def _clean(batches: Iterator[pa.RecordBatch], model: Model, most: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last in tx.parts(batch["text"]):
+            part = batch.slice(first, last - first)
+            yield part.filter(pa.array(_toxicity(part["text"], model) < most))
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
@@ -212,3 +238,8 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         partial(_scored, model=model), "doc_id long, toxicity double")
+
+
+def without_toxic(docs: DataFrame, model: Model, most: float = TOXIC) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``most``."""
+    return docs.mapInArrow(partial(_clean, model=model, most=most), docs.schema)
