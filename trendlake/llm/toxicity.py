@@ -159,6 +159,8 @@ def _fitted(x: np.ndarray, y: np.ndarray, penalty: float, turns: int = 300) -> n
     """Logistic regression on soft labels by gradient descent with momentum; the last column of x is 1."""
     x, y = x.astype(np.float32, copy=False), y.astype(np.float32)
     w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    if not len(y):
+        return w
     hold = np.full(len(w), penalty, np.float32)
     hold[-1] = 0
     rate = np.float32(4 / max(np.einsum("ij,ij->i", x, x).mean(), 1))
