@@ -9,7 +9,7 @@ if bins were independent, at a cost linear in the text plus the sketch.
 Documents with equal sets form a class that its smallest id stands for. Classes that
 agree in a whole band of bins are candidates, and links are confirmed on full sets. A
 band's classes are not paired with each other: all are compared with the smallest id, then
-with a few more pivots where that left several components. What still stands apart from
+with a few of the largest component where that left several. What still stands apart from
 its region's largest component is compared with the whole region, in blocks of bounded
 size that return at most one link per document. So no link that would join two components
 is missed, no group is gathered in one task, and a large group of copies costs few
@@ -36,8 +36,11 @@ LEAST_PERCENT = 80
 BINS = 150
 MISS = 1e-4
 #: More pivots for regions that one pivot leaves in several components, and the rows of a block after that.
-PIVOTS = 8
+PIVOTS = 3
 BLOCK_ROWS = 512
+#: Size of the bit table that tells most documents without a candidate before any text is shuffled.
+FILTER_BITS = 1 << 24
+FILTER_PART = 1 << 15
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -167,6 +170,29 @@ def _rest(torn: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFr
         lambda left, right: _block_links(left, right, words, percent), "a long, b long")
 
 
+def _marked(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        place = batch["place"].to_numpy()
+        yield batch.select(["doc_id", "text"]).filter(pa.array(bits[place >> 3] >> (place & 7) & 1 == 1))
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``ids``, one row each.
+
+    A bit table of fixed size, as hashes of the ids fill it, first drops most other
+    documents where they are read; the join that follows settles the rest.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    parts = (ids.select(place.alias("place")).groupBy(F.floor(F.col("place") / FILTER_PART).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("place") % FILTER_PART).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), dtype=np.uint8)
+    for row in parts:
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    near = (docs.where("doc_id IS NOT NULL").withColumn("place", place)
+            .mapInArrow(partial(_marked, bits=bits.reshape(-1)), "doc_id long, text string"))
+    return near.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -188,16 +214,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     shared = (spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("region"))
               .where("n > 1").select("bucket", "region"))
     regions = stored(spread.join(shared, "bucket").where("id <> region").select("region", "id").distinct(), "regions")
-    texts = stored(docs.join(regions.select(F.explode(F.array("region", "id")).alias("doc_id")).distinct(),
-                             "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    ids = stored(regions.select(F.explode(F.array("region", "id")).alias("doc_id")).distinct(), "candidates")
+    texts = stored(_texts_of(docs, ids), "candidate-texts")
     links = stored(_links(regions.select(F.col("region").alias("a"), F.col("id").alias("b")), texts, words, percent),
                    "links")
     groups = connected_components(links)
     torn = stored(_torn(regions, groups), "torn-regions")
-    pivots = (torn.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("part"))
-              .agg(F.min(F.struct("id", "group")).alias("pivot")).select("region", "pivot"))
-    pairs = (torn.join(pivots, "region").where("group <> pivot.group")
-             .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct())
+    pivots = (torn.where("group = main").groupBy("region", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("part"))
+              .agg(F.min("id").alias("pivot")).select("region", "pivot"))
+    pairs = (torn.where("group <> main").join(pivots, "region")
+             .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
     links = links.union(stored(_links(pairs, texts, words, percent), "links"))
     torn = stored(_torn(torn, connected_components(links)), "torn-regions")
     links = links.union(stored(_rest(torn, texts, words, percent), "links"))
