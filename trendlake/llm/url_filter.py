@@ -10,8 +10,6 @@ Everything is joins and aggregates over distinct URLs and character runs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -79,8 +77,8 @@ def _model(runs: DataFrame) -> DataFrame:
         (F.log(f"p_allow_{half}") - F.log(f"p_block_{half}")).alias(f"gain_{half}") for half in (0, 1, 2)])
 
 
-def _threshold(scores: DataFrame) -> DataFrame:
-    """One row: the score from which URLs are accepted, halfway between the best two bins; 0 without examples of both."""
+def _threshold(scores: DataFrame) -> float:
+    """The score from which URLs are accepted, halfway between the best two bins; 0 without examples of both."""
     fair = F.when(F.col("half") == 0, F.col("score_1")).otherwise(F.col("score_0"))
     width = 10.0 / SCORE_BINS
     bins = (scores.where("verdict IS NOT NULL")
@@ -90,7 +88,7 @@ def _threshold(scores: DataFrame) -> DataFrame:
     below = W.orderBy("bin").rowsBetween(W.unboundedPreceding, -1)
     share = lambda c: F.coalesce(F.sum(c).over(below), F.lit(0)) / F.nullif(F.sum(c).over(everything), F.lit(0))
     lost = bins.select("bin", (share("good") + 1 - share("bad")).alias("lost"))
-    return lost.agg(F.coalesce(F.min_by("bin", F.struct("lost", F.abs("bin"))) * width, F.lit(0.0)).alias("threshold"))
+    return lost.agg(F.coalesce(F.min_by("bin", F.struct("lost", F.abs("bin"))) * width, F.lit(0.0)).alias("threshold")).first()["threshold"]
 
 
 def judged(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -112,9 +110,9 @@ def judged(pages: DataFrame, rules=RULES) -> DataFrame:
         F.first("verdict").alias("verdict"), F.first("half").alias("half"),
         *[F.avg(f"gain_{half}").alias(f"score_{half}") for half in (0, 1, 2)]), "url-scores")
     limit = _threshold(scores)
-    known = scores.select("address", F.col("score_2").alias("score")).join(F.broadcast(limit))
+    known = scores.select("address", F.col("score_2").alias("score"))
     ruled = parts.withColumn("address", F.concat("host", "path")).withColumn("ruling", rule_for(F.col("host"), F.col("path"), rules))
-    guess = F.when(F.col("score") >= F.col("threshold"), "allow").otherwise("block")
+    guess = F.when(F.col("score") >= limit, "allow").otherwise("block")
     return ruled.join(known, "address").select(
         "page_id", "host", "path", F.col("ruling.rule").alias("rule"),
-        F.coalesce("ruling.verdict", guess).alias("verdict"), "score", "threshold")
+        F.coalesce("ruling.verdict", guess).alias("verdict"), "score", F.lit(limit).alias("threshold"))
