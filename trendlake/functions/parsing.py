@@ -8,18 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole ISO-8601 instant: date, 'T', time with optional fraction, then 'Z' or an offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 # A base-10 integer with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A folder name that spells a date as yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A bronze path REGION/FOLDER/FILE, and the same path when FOLDER spells yyyy-MM-dd.
-THREE_PART_PATH = r"^([^/]+)/([^/]+)/([^/]+)$"
-DATED_PATH = r"^([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$"
+THREE_PART_PATH = r"^([^/]+)/([^/]+)/([^/]+)\z"
+DATED_PATH = r"^([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\z"
 # The snapshot file name written by a fetch run, at the end of a path.
-SNAPSHOT_FILE = r"/trending_videos_([0-9]{6})\.json$"
+SNAPSHOT_FILE = r"/trending_videos_([0-9]{6})\.json\z"
 # ISO-8601 duration of a video: PT with optional hours, minutes and seconds.
-DURATION_TEXT = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?$"
+DURATION_TEXT = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?\z"
 
 
 def _col(c) -> Column:
@@ -74,7 +74,7 @@ def path_snapshot_time(c) -> Column:
 
 def is_snapshot_path(c) -> Column:
     """REGION/yyyy-MM-dd/trending_videos_HHMMSS.json with a real date."""
-    return path_date(c).isNotNull() & _col(c).rlike(r"^[^/]+/[^/]+/trending_videos_[0-9]{6}\.json$")
+    return path_date(c).isNotNull() & _col(c).rlike(r"^[^/]+/[^/]+/trending_videos_[0-9]{6}\.json\z")
 
 
 def snapshot_instant(date_col, hhmmss_col) -> Column:
@@ -108,11 +108,11 @@ def hours_between(later, earlier) -> Column:
 
 
 def duration_seconds(c) -> Column:
-    """Seconds of an ISO-8601 'PT..H..M..S' or 'P0D' duration, NULL if unreadable."""
+    """Seconds of an ISO-8601 'PT..H..M..S' or 'P0D' duration, NULL if unreadable or beyond 64 bits."""
     t = _col(c)
     part = lambda i: F.coalesce(_non_empty(F.regexp_extract(t, DURATION_TEXT, i)).try_cast("long"), F.lit(0))
     return (F.when(t == "P0D", F.lit(0).cast("long"))
-            .when(t.rlike(DURATION_TEXT) & (t != "PT"), part(1) * 3600 + part(2) * 60 + part(3)))
+            .when(t.rlike(DURATION_TEXT) & (t != "PT"), F.try_add(F.try_add(F.try_multiply(part(1), F.lit(3600)), F.try_multiply(part(2), F.lit(60))), part(3))))
 
 
 # Unicode white space: the characters trimmed from tags and titles before comparing
@@ -136,9 +136,11 @@ def normalize_tag(c) -> Column:
 
 
 def is_json_object(c) -> Column:
-    """True when the text is a complete JSON object (a truncated body is not)."""
+    """True when the text is one complete JSON object; white space around it and repeated keys are legal."""
     t = _col(c)
-    return F.coalesce(F.ltrim(t).startswith("{") & F.try_parse_json(t).isNotNull(), F.lit(False))
+    # As the only element of an array, the object can be neither cut short nor followed by anything.
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.coalesce(t.rlike(r"\A\s*\{") & t.rlike(r"\}\s*\z") & alone, F.lit(False))
 
 
 # An escaped UTF-16 surrogate pair in JSON text, with the run of escaped backslashes

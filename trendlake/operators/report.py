@@ -102,8 +102,10 @@ def views_pivot(series: DataFrame, values: list[str] | None = None) -> DataFrame
         if len(values) > MAX_PIVOT_VALUES:
             raise ValueError(f"more than {MAX_PIVOT_VALUES} categories to pivot")
     wide = series.groupBy("ingestion_date").pivot("category_name", values).agg(F.sum("total_views"))
-    return wide.select("ingestion_date", *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(v)
-                                           for v in values]).orderBy("ingestion_date")
+    # Columns go by position: two names may differ only in case.
+    wide = wide.toDF("ingestion_date", *[f"_{i}" for i in range(len(values))]).orderBy("ingestion_date")
+    return wide.select("ingestion_date", *[F.coalesce(f"_{i}", F.lit(0)).cast("long").alias(v)
+                                           for i, v in enumerate(values)])
 
 
 def channel_leaderboard(channels: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:

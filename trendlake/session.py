@@ -2,13 +2,12 @@
 
 Everything goes under the shared folder that the cluster names in
 ``spark.checkpoint.dir``; executors on any host can read it back, so a lost executor
-only costs a recomputation. A private temporary folder is used only when the
-setting is absent on a local master (tests, a laptop).
+only costs a recomputation. When the setting is absent on a local master (tests, a
+laptop), a folder inside the warehouse takes its place.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="trendlake-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
