@@ -23,13 +23,11 @@ from trendlake import schemas
 from trendlake.operators import gold
 from trendlake.operators.silver import silver_rows
 from trendlake.session import cut_lineage
+from trendlake.sources.tables import read_table
 from trendlake.streaming import upserts
 
 DAILY_KEYS = ["region_code", "ingestion_date", "category_name"]
 
-# Files may land this many days after their ingestion date and still count.
-ALLOWED_LATENESS_DAYS = 14
-
 
 def items_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze items landing as Parquet files in ``landing``, read in arrival order."""
@@ -54,20 +52,14 @@ def start_silver(items: DataFrame, docs: DataFrame, silver_path: str, checkpoint
             .outputMode("append").start(silver_path))
 
 
-def start_daily_totals(items: DataFrame, docs: DataFrame, out_root: str, checkpoint: str,
-                       lateness_days: int = ALLOWED_LATENESS_DAYS) -> StreamingQuery:
-    """Daily category totals kept current in an upsert log as items stream in."""
-    rows = (silver_stream(items, docs)
-            .withColumn("event_day", F.col("ingestion_date").cast("timestamp"))
-            .withWatermark("event_day", f"{lateness_days} days"))
-    totals = (rows.groupBy("region_code", "event_day", "category_name")
-              .agg(F.sum("view_count").alias("total_views"), F.sum("like_count").alias("total_likes"),
-                   F.sum("comment_count").alias("total_comments"), F.count("video_id").alias("video_count"))
-              .select("region_code", F.to_date("event_day").alias("ingestion_date"), "category_name",
-                      "total_views", "total_likes", "total_comments", "video_count"))
-    return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: upserts.upsert_batch(
-                df, out_root, batch_id, schemas.DAILY_CATEGORY_PERFORMANCE, DAILY_KEYS, by=("ingestion_date",)))
+def start_daily_totals(items: DataFrame, docs: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+    """Daily category totals of each micro-batch, logged by date; ``daily_totals_table`` adds them up.
+
+    A file counts whenever it arrives: no state waits for a date, so none is ever closed.
+    """
+    return (silver_stream(items, docs).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: upserts.write_batch(
+                gold.daily_category_performance(df), out_root, batch_id, by=("ingestion_date",)))
             .start())
 
 
@@ -102,7 +94,10 @@ def start_most_liked(items: DataFrame, docs: DataFrame, out_root: str, checkpoin
 
 
 def daily_totals_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return upserts.current(spark, out_root, schemas.DAILY_CATEGORY_PERFORMANCE, DAILY_KEYS)
+    parts = read_table(spark, out_root, upserts.log_schema(schemas.DAILY_CATEGORY_PERFORMANCE), missing_ok=True)
+    sums = [c for c in schemas.DAILY_CATEGORY_PERFORMANCE.fieldNames() if c not in DAILY_KEYS]
+    return (parts.groupBy(*DAILY_KEYS).agg(*[F.sum(c).alias(c) for c in sums])
+            .select(*schemas.DAILY_CATEGORY_PERFORMANCE.fieldNames()))
 
 
 def channel_totals_table(spark: SparkSession, out_root: str) -> DataFrame:

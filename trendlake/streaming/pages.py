@@ -10,8 +10,9 @@ replayed after a failure, so a restart neither loses nor repeats a run:
   the batch emitted, the ids kept to ignore stored copies of pages that arrive late.
 
 A run is final when collection stopped at a terminal page (no next token, an empty
-token, a failed status or a bad body), or when no page of it has arrived for
-``open_run_timeout`` of fetch time. Final runs are also landed as bronze snapshots.
+token, a failed status or a bad body). A run that waits for a page stays open, however
+long, until the page comes or ``flush_open_runs`` ends the input. Final runs are also
+landed as bronze snapshots.
 """
 
 from __future__ import annotations
@@ -28,10 +29,6 @@ from trendlake.session import cut_lineage
 from trendlake.sources.tables import read_table
 from trendlake.streaming import upserts
 
-OPEN_RUN_TIMEOUT_SECONDS = 3600
-# Stored copies of a page arrive within this much fetch time of the run's last page.
-DUPLICATE_HORIZON_SECONDS = 86400
-
 EMITTED = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
     T.StructField("item_no", T.IntegerType()), T.StructField("video_id", T.StringType()),
@@ -58,22 +55,20 @@ def _open_pages(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     return read_table(spark, _open_path(root, batch_id), schemas.API_PAGES, missing_ok=True)
 
 
-def advance(spark: SparkSession, root: str, batch_id: int, new_pages: DataFrame, flush: bool = False,
-            timeout_seconds: int = OPEN_RUN_TIMEOUT_SECONDS) -> None:
-    """Fold a batch's pages into the open runs, emit the runs that became final, keep the rest."""
+def advance(spark: SparkSession, root: str, batch_id: int, new_pages: DataFrame, flush: bool = False) -> None:
+    """Fold a batch's pages into the open runs, emit the runs that became final, keep the rest.
+
+    Pages of runs that an earlier batch emitted are copies, whenever they arrive.
+    """
     candidates = _open_pages(spark, root, batch_id - 1).unionByName(new_pages.select(*schemas.API_PAGES.fieldNames()))
-    now = candidates.agg(F.max("fetched_at")).scalar()
     emitted = read_table(spark, f"{root}/runs", upserts.log_schema(RUNS), missing_ok=True)
-    recent = emitted.where((F.col("batch_id") < batch_id)
-                           & (F.unix_seconds("last_fetched_at") >= F.unix_seconds(now) - DUPLICATE_HORIZON_SECONDS))
+    earlier = emitted.where(F.col("batch_id") < batch_id)
     # Materialised before any write, since the writes below replace folders it reads.
-    pages = cut_lineage(candidates.join(recent.select("run_id"), "run_id", "left_anti")
+    pages = cut_lineage(candidates.join(earlier.select("run_id"), "run_id", "left_anti")
                         .dropDuplicates(["run_id", "page_no"]))
-    now = pages.agg(F.max("fetched_at")).scalar()
     status = (page_ops.truncated_runs_report(pages)
               .join(pages.groupBy("run_id").agg(F.max("fetched_at").alias("_last")), "run_id"))
-    timed_out = F.unix_seconds(now) - F.unix_seconds("_last") > timeout_seconds
-    final = status.where((F.col("stop_reason") != "missing_page") | timed_out | F.lit(flush))
+    final = status.where((F.col("stop_reason") != "missing_page") | F.lit(flush))
     final_ids = final.select("run_id")
     final_pages = pages.join(final_ids, "run_id", "left_semi")
     upserts.write_batch(page_ops.page_items(final_pages).select(*EMITTED.fieldNames()), f"{root}/items", batch_id)
