@@ -108,5 +108,5 @@ def test_views_pivot_zero_fills(spark, mid_dir):
 def test_trend_report_sections(spark, small_dir):
     out = reports.trend_report(spark, small_dir)
     sections = {r[0] for r in out.select("section").distinct().collect()}
-    assert sections <= {"kpis", "views_by_category", "top_video", "views_series", "leaderboard"}
+    assert sections <= {"kpis", "views_by_category", "top_video", "views_pivot", "leaderboard"}
     assert "leaderboard" in sections

@@ -15,11 +15,13 @@ newest date.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
 
 from trendlake.plans import daily
+from trendlake.plans.feed import items_of_dates
 from trendlake.plans.lake import Lake
 from trendlake.sources import bronze, tables
 
@@ -53,7 +55,8 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     if args.command == "silver":
         items, docs = tables.trending_items(spark, args.items), tables.category_docs(spark, args.items)
         dates = args.date or [daily.newest_bronze_date(tables.bronze_listing(spark, args.items))]
-        return daily.build_silver(items, docs, lake, dates).count()
+        dates = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]
+        return daily.build_silver(items_of_dates(items, dates), docs, lake, dates).count()
     if args.command == "gold":
         return daily.build_gold(spark, lake, args.date).count()
     if args.command == "backfill":

@@ -108,6 +108,21 @@ def views_pivot(series: DataFrame, values: list[str] | None = None) -> DataFrame
                                            for i, v in enumerate(values)])
 
 
+def views_matrix(series: DataFrame) -> DataFrame:
+    """The views pivot as one row per date: a map from every category name of the series to its views.
+
+    Missing cells are 0. Unlike columns, the keys need no job to find them first, and
+    any number of names fits.
+    """
+    names = series.agg(F.array_sort(F.collect_set("category_name"))).scalar()
+    sums = series.groupBy("ingestion_date", "category_name").agg(F.sum("total_views").alias("views"))
+    days = sums.groupBy("ingestion_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("category_name", "views"))).alias("_views"))
+    cell = lambda name: F.coalesce(F.try_element_at("_views", name), F.lit(0)).cast("long")
+    return (days.withColumn("_names", names)
+            .select("ingestion_date", F.map_from_arrays("_names", F.transform("_names", cell)).alias("views")))
+
+
 def channel_leaderboard(channels: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The n channels with the most all-time views, ranked 1..n."""
     order = [F.col("total_views").desc_nulls_last(), F.col("channel_title").asc_nulls_last()]
@@ -202,7 +217,6 @@ def trend_report(daily: DataFrame, channels: DataFrame, most_liked: DataFrame, r
         "kpis": snapshot_kpis(snapshot),
         "views_by_category": views_by_category(snapshot),
         "top_video": top,
-        "views_series": series.groupBy("ingestion_date", "category_name")
-                              .agg(F.sum("total_views").alias("views")),
+        "views_pivot": views_matrix(series),
         "leaderboard": channel_leaderboard(channels),
     }

@@ -47,7 +47,9 @@ STATE_COLUMNS = ["video_id", "region_code", "video_title", "channel_title", "vie
 
 
 def _latest_order():
-    return [F.col("last_seen_at").desc(), F.col("view_count").desc_nulls_last(), F.col("region_code").asc()]
+    # The last four settle ties, so the order of merging never shows.
+    return [F.col("last_seen_at").desc(), F.col("view_count").desc_nulls_last(), F.col("region_code").asc(),
+            *[F.col(c).desc_nulls_last() for c in ("like_count", "comment_count", "video_title", "channel_title")]]
 
 
 def video_observations(silver_days: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from trendlake import schemas
 from trendlake.functions.parsing import path_date
 from trendlake.operators import gold, quality
 from trendlake.operators.silver import published, silver_rows
-from trendlake.plans.feed import SILVER_SQL_CTES, run_clock
+from trendlake.plans.feed import SILVER_SQL_CTES, items_of_dates, run_clock
 from trendlake.plans.lake import Lake, fresh_lake
 from trendlake.sources import bronze as bronze_files
 from trendlake.sources import sinks, tables
@@ -60,10 +60,20 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def rebuild_silver(items: DataFrame, docs: DataFrame, lake: Lake,
                    processed_at: dt.datetime | None = None) -> DataFrame:
-    """Silver for every dated bronze item, replacing each date present."""
+    """Silver for every dated bronze item: each date present is replaced, dates gone from bronze are emptied."""
+    spark = items.sparkSession
+    before = silver_dates(spark, lake)
     rows = silver_rows(items, docs, processed_at or run_clock())
-    sinks.replace_partitions(rows, lake.silver)
-    return read_silver(items.sparkSession, lake)
+    present = sinks.replace_partitions(rows, lake.silver)
+    gone = set(before) - set(present)
+    if gone:
+        sinks.replace_partitions(rows.where(F.lit(False)), lake.silver, gone)
+    return read_silver(spark, lake)
+
+
+def silver_dates(spark: SparkSession, lake: Lake) -> list[dt.date]:
+    """The dates that have silver rows."""
+    return sorted(r[0] for r in read_silver(spark, lake).select("ingestion_date").distinct().collect())
 
 
 def build_gold(spark: SparkSession, lake: Lake, dates: Iterable | None = None) -> DataFrame:
@@ -108,7 +118,7 @@ def backfill_late_dates(items: DataFrame, docs: DataFrame, lake: Lake) -> DataFr
     dates = late_dates(items)
     if not dates:
         return items.sparkSession.createDataFrame([], schemas.DAILY_CATEGORY_PERFORMANCE)
-    build_silver(items, docs, lake, dates)
+    build_silver(items_of_dates(items, dates), docs, lake, dates)
     return build_gold(items.sparkSession, lake, dates)
 
 
@@ -146,8 +156,9 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, dates: Iterable | None
     lake = fresh_lake(spark, "bronze_to_silver")
     if dates is None:
         dates = [newest_bronze_date(tables.bronze_listing(spark, data_dir))]
-    rows = build_silver(tables.trending_items(spark, data_dir), tables.category_docs(spark, data_dir), lake, dates)
-    return published(rows)
+    dates = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
+    items = items_of_dates(tables.trending_items(spark, data_dir), dates)
+    return published(build_silver(items, tables.category_docs(spark, data_dir), lake, dates))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str, dates: Iterable | None = None) -> DataFrame:
@@ -158,9 +169,13 @@ def silver_to_gold(spark: SparkSession, data_dir: str, dates: Iterable | None =
 
 
 def late_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reprocess the dates with late files through silver and the daily gold tables."""
+    """Reprocess the dates with late files in a lake that was filled before those files landed."""
     lake = fresh_lake(spark, "late_date_backfill")
-    return backfill_late_dates(tables.trending_items(spark, data_dir), tables.category_docs(spark, data_dir), lake)
+    items, docs = tables.trending_items(spark, data_dir), tables.category_docs(spark, data_dir)
+    late = quality.late_landed_files(items).select("source_file")
+    rebuild_silver(items.join(late, "source_file", "left_anti"), docs, lake)
+    build_gold(spark, lake, silver_dates(spark, lake))
+    return backfill_late_dates(items, docs, lake)
 
 
 def _feed_silver(spark, data_dir):
@@ -200,10 +215,16 @@ def latest_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows that break basic rules, with reasons, written to the quarantine table."""
+    """Bronze rows that break basic rules, with reasons, written to the quarantine table beside silver."""
     lake = fresh_lake(spark, "bronze_quarantine")
-    sinks.overwrite_table(quality.quarantine(tables.trending_items(spark, data_dir)), lake.quarantine)
-    return spark.read.parquet(lake.quarantine)
+    return quarantine_and_silver(tables.trending_items(spark, data_dir), tables.category_docs(spark, data_dir), lake)
+
+
+def quarantine_and_silver(items: DataFrame, docs: DataFrame, lake: Lake) -> DataFrame:
+    """Write the quarantine table and silver; silver follows its own rules and loses no row to quarantine."""
+    sinks.overwrite_table(quality.quarantine(items), lake.quarantine)
+    rebuild_silver(items, docs, lake)
+    return items.sparkSession.read.parquet(lake.quarantine)
 
 
 LATEST_INGESTION_DATE_SQL = r"""

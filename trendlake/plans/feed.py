@@ -7,11 +7,12 @@ projection reaches the Parquet scan, so only the nested fields it needs are read
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.parsing import WHITE_SPACE
+from trendlake.functions.parsing import WHITE_SPACE, path_date, path_region
 from trendlake.operators import gold
 from trendlake.operators.silver import silver_rows
 from trendlake.sources import tables
@@ -25,10 +26,31 @@ def run_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def items_of_dates(items: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
+    """The bronze items of ``dates``, found without reading the rest of the table.
+
+    The date is part of the path, behind the region. One scan of the path column finds
+    the regions of those dates; a range of paths per region then reaches the Parquet
+    scan, which skips row groups by it.
+    """
+    wanted = sorted(set(dates))
+    if not wanted:
+        return items.where(F.lit(False))
+    path, on_dates = F.col("source_file"), path_date("source_file").isin(wanted)
+    regions = items.where(on_dates).select(path_region("source_file")).distinct().collect()
+    reach = F.lit(False)
+    for (region,) in regions:
+        # "0" is the character after "/", so it ends the range of the last date's folder.
+        reach = reach | ((path >= f"{region}/{wanted[0]}/") & (path < f"{region}/{wanted[-1]}0"))
+    return items.where(reach & on_dates)
+
+
 def silver(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ("snapshot_time",),
-           processed_at: dt.datetime | None = None) -> DataFrame:
-    """Silver rows of every dated bronze item, computed from the input tables."""
+           processed_at: dt.datetime | None = None, region: str | None = None) -> DataFrame:
+    """Silver rows of every dated bronze item, or of one region's, computed from the input tables."""
     items = tables.trending_items(spark, data_dir)
+    if region is not None:
+        items = items.where(F.col("source_file").startswith(f"{region}/"))
     docs = tables.category_docs(spark, data_dir)
     return silver_rows(items, docs, processed_at or run_clock(), extra)
 
@@ -41,12 +63,13 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_day_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category did in each region on the newest ingestion date of the feed.
 
-    The newest date is found over all regions, then only that date's rows are
+    The newest date is found over all regions, then only that date's rows are read,
     enriched and aggregated; repeats are counted every time they occur.
     """
-    rows = silver(spark, data_dir, extra=())
-    newest = rows.agg(F.max("ingestion_date"))
-    day = rows.where(F.col("ingestion_date") == newest.scalar())
+    items = tables.trending_items(spark, data_dir)
+    newest = items.agg(F.max(path_date("source_file"))).collect()[0][0]
+    day = silver_rows(items_of_dates(items, [newest] if newest else []), tables.category_docs(spark, data_dir),
+                      run_clock(), extra=())
     return gold.daily_category_performance(day).select(
         "region_code", "ingestion_date", "category_name", "total_views", "total_likes",
         "total_comments", "video_count")

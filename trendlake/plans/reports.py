@@ -17,13 +17,13 @@ REPORT_COLUMNS = ["region_code", "ingestion_date", "video_id", "video_title", "c
                   "view_count", "like_count", "comment_count"]
 
 
-def _daily(spark, data_dir, reused: bool = False):
-    """The daily category totals; materialised once when a report reads them more than once.
+def _daily(spark, data_dir, reused: bool = False, region: str | None = None):
+    """The daily category totals, of one region if named; materialised once when a report reads them twice.
 
     Each branch of a plan prunes its own columns, so Spark cannot share one computation
     between branches; a checkpointed copy (gold-sized) is read instead.
     """
-    daily = gold.daily_category_performance(silver(spark, data_dir, extra=()))
+    daily = gold.daily_category_performance(silver(spark, data_dir, extra=(), region=region))
     return cut_lineage(daily) if reused else daily
 
 
@@ -39,12 +39,12 @@ def category_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_kpis(spark: SparkSession, data_dir: str, region: str = HOME_REGION) -> DataFrame:
     """KPIs of a region's newest date under the default category selection."""
-    return report.snapshot_kpis(report.region_snapshot(_daily(spark, data_dir, reused=True), region))
+    return report.snapshot_kpis(report.region_snapshot(_daily(spark, data_dir, reused=True, region=region), region))
 
 
 def views_by_category(spark: SparkSession, data_dir: str, region: str = HOME_REGION) -> DataFrame:
     """Bar-chart rows of a region's newest date under the default category selection."""
-    return report.views_by_category(report.region_snapshot(_daily(spark, data_dir, reused=True), region))
+    return report.views_by_category(report.region_snapshot(_daily(spark, data_dir, reused=True, region=region), region))
 
 
 def top_video_card(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def top_video_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def views_pivot(spark: SparkSession, data_dir: str, region: str = HOME_REGION, start=None, end=None,
                 categories: list[str] | None = None) -> DataFrame:
     """Date by category matrix of views over a region's selected range (default: last 8 dates)."""
-    daily = _daily(spark, data_dir, reused=True)
+    daily = _daily(spark, data_dir, reused=True, region=region)
     bounds = report.date_bounds(daily.where(F.col("region_code") == region)).collect()
     if not bounds:
         return spark.createDataFrame([], "ingestion_date date")
@@ -88,10 +88,12 @@ def trend_report(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
     ``report.trend_report`` returns the five lazy DataFrames themselves; this job stacks
     them so one DataFrame carries the whole report.
     """
-    # Three gold tables come from the same rows: materialise the columns they need once.
-    rows = cut_lineage(silver(spark, data_dir, extra=()).select(*REPORT_COLUMNS))
+    # Two gold tables come from the region's rows: materialise the columns they need once.
+    # The leaderboard covers all regions and reads its few columns by itself.
+    rows = cut_lineage(silver(spark, data_dir, extra=(), region=region).select(*REPORT_COLUMNS))
     daily = cut_lineage(gold.daily_category_performance(rows))
-    parts = report.trend_report(daily, gold.channel_performance(rows), gold.daily_most_liked(rows),
+    channels = gold.channel_performance(silver(spark, data_dir, extra=()))
+    parts = report.trend_report(daily, channels, gold.daily_most_liked(rows),
                                 region, start, end, categories)
     stacked = None
     for name, df in parts.items():
