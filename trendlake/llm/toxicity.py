@@ -173,10 +173,11 @@ def _fitted(x: np.ndarray, y: np.ndarray, penalty: float, turns: int = 300) -> n
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn to score texts. ``labels`` (doc_id, toxic) may cover some documents; ``docs`` are all that may be read."""
-    known = docs.select("doc_id", "text").join(
-        labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
-    chosen, counts = bounded_sample(known.where("text IS NOT NULL"), "toxic", sample)
-    chosen = chosen.select("text", "toxic").persist()
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    given = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    # The sample is drawn on ids alone. It is bounded, so it goes to the texts and no text is shuffled to it.
+    chosen, counts = bounded_sample(given.join(texts.select("doc_id"), "doc_id", "left_semi"), "toxic", sample)
+    chosen = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
     model = Model()
     toxic, clean = (max(min(counts.get(k, 0), sample), 1) for k in (1, 0))
     odds = F.log((F.col("toxic") + 0.1) / toxic) - F.log((F.col("clean") + 0.1) / clean)
