@@ -93,3 +93,25 @@ def test_command_line_runs_storage_and_gold(spark, root):
     assert run(spark, ["gold", "--lake", lake]) == 2
     docs = bronze.read_category_folder(spark, cats).collect()
     assert [(d.region_code, d.items[0].snippet.title) for d in docs] == [("PL", "Music")]
+
+
+def test_command_line_from_pages_to_report(spark, small_dir, capsys):
+    from trendlake.__main__ import run
+    root, cats = tempfile.mkdtemp(prefix="landed-") + "/bronze", tempfile.mkdtemp(prefix="cats-")
+    names = [{"id": str(i), "snippet": {"title": f"Category {i}"}} for i in range(1, 45)]
+    for (region,) in spark.read.parquet(f"{small_dir}/api_pages.parquet").select("region_code").distinct().collect():
+        _write(cats, f"{region}.json", {"items": names})
+    lake = tempfile.mkdtemp(prefix="lake-")
+    landed = run(spark, ["ingest", "--pages", f"{small_dir}/api_pages.parquet", "--bronze", root])
+    newest = max(d.split("=")[1] for _, dirs, _ in os.walk(root) for d in dirs if d.startswith("ingestion_date="))
+    stored = bronze.read_snapshot_lines(spark, root)
+    assert stored.count() == landed > 0
+    rows = run(spark, ["storage", "--bronze", root, "--categories", cats, "--lake", lake, "--layout", "lines"])
+    assert rows == bronze.read_snapshot_lines(spark, root, [newest]).count() > 0
+    run(spark, ["gold", "--lake", lake])
+    daily = spark.read.parquet(f"{lake}/gold/daily_category_performance")
+    region = daily.where("category_name IS NOT NULL").first()["region_code"]
+    capsys.readouterr()
+    assert run(spark, ["report", "--lake", lake, "--region", region]) > 0
+    lines = capsys.readouterr().out.splitlines()
+    assert {"kpis", "top_video", "leaderboard"} <= {line.split("\t")[0] for line in lines}

@@ -8,7 +8,6 @@ single JSON array per file never does.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from trendlake.functions.parsing import is_snapshot_path, path_date, path_region
 from trendlake.operators import pages as page_ops
 from trendlake.plans.lake import fresh_lake
 from trendlake.plans.pages import PAGES_SQL
+from trendlake.session import cut_lineage
 from trendlake.sources import tables
 
 SNAPSHOT_KEYS = ["region_code", "ingestion_date", "snapshot_time"]
@@ -70,7 +70,7 @@ def land_runs(pages: DataFrame, root: str) -> DataFrame:
 
     Returns the landed item rows. Write errors propagate.
     """
-    items = page_ops.run_items(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    items = cut_lineage(page_ops.run_items(pages))
     write_snapshot_lines(items, root, order_by=["item_no"])
     return items
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import gold, report
+from trendlake.plans.daily import read_channels, read_daily, read_most_liked
 from trendlake.plans.feed import SILVER_SQL_CTES, silver
+from trendlake.plans.lake import Lake
 from trendlake.session import cut_lineage
 from trendlake.sources import tables
 
@@ -85,16 +87,25 @@ def trend_report(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                  categories: list[str] | None = None) -> DataFrame:
     """The dashboard's five results for one selection, stacked as (section, row JSON) rows.
 
-    ``report.trend_report`` returns the five lazy DataFrames themselves; this job stacks
-    them so one DataFrame carries the whole report.
+    Computed from the feed itself; ``stored_report`` answers from gold tables.
     """
     # Two gold tables come from the region's rows: materialise the columns they need once.
     # The leaderboard covers all regions and reads its few columns by itself.
     rows = cut_lineage(silver(spark, data_dir, extra=(), region=region).select(*REPORT_COLUMNS))
     daily = cut_lineage(gold.daily_category_performance(rows))
     channels = gold.channel_performance(silver(spark, data_dir, extra=()))
-    parts = report.trend_report(daily, channels, gold.daily_most_liked(rows),
-                                region, start, end, categories)
+    return _stacked(report.trend_report(daily, channels, gold.daily_most_liked(rows), region, start, end, categories))
+
+
+def stored_report(spark: SparkSession, lake: Lake, region: str = HOME_REGION, start=None, end=None,
+                  categories: list[str] | None = None) -> DataFrame:
+    """The same report from a lake's stored gold tables, as the daily jobs left them."""
+    return _stacked(report.trend_report(read_daily(spark, lake), read_channels(spark, lake), read_most_liked(spark, lake),
+                                        region, start, end, categories))
+
+
+def _stacked(parts: dict[str, DataFrame]) -> DataFrame:
+    """Named results as (section, row JSON), so one DataFrame carries the whole report."""
     stacked = None
     for name, df in parts.items():
         part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row"))
