@@ -50,8 +50,12 @@ def test_forecast_beats_no_change_on_later_days(spark, mid_dir):
     feats = jobs.forecast_training(spark, mid_dir).where(F.col("target").isNotNull())
     dates = sorted(r[0] for r in feats.select("ingestion_date").distinct().collect())
     cut = dates[int(len(dates) * 0.8)]
-    model = learning.forecast_pipeline().fit(feats.where(F.col("ingestion_date") < cut))
-    scored = learning.forecast(model, feats.where(F.col("ingestion_date") >= cut))
+    # Fitted on what was known at the cut: no later target may help.
+    known = feats.where(F.expr("date_add(ingestion_date, horizon)") < cut)
+    weights = learning.forecast_weights(known).orderBy(F.desc("ingestion_date")).first()["weights"]
+    later = feats.where(F.col("ingestion_date") >= cut)
+    fixed = later.select("ingestion_date").distinct().withColumn("weights", F.array(*[F.lit(w) for w in weights]))
+    scored = learning.forecast(later, fixed)
     err = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("m"),
                      F.avg(F.abs(F.col("log_views") - F.col("target"))).alias("naive")).collect()[0]
     assert err["m"] <= err["naive"], err
@@ -61,3 +65,25 @@ def test_forecast_covers_every_daily_row(spark, small_dir):
     out = jobs.next_day_views_forecast(spark, small_dir)
     assert out.where(F.col("forecast_views").isNull()).count() == 0
     assert out.select("ingestion_date").agg(F.max("ingestion_date")).collect()[0][0] <= dt.date(2025, 12, 31)
+
+
+def test_forecasts_do_not_know_later_days(spark):
+    # Made-up views: growth turns on the last day, which must not change earlier forecasts.
+    def forecasts(last):
+        rows = [("PL", f"v{i}", dt.date(2025, 6, d), v * (i + 1)) for i in range(20)
+                for d, v in ((1, 100), (2, 200), (3, 400), (4, last))]
+        feats = learning.forecast_features(spark.createDataFrame(
+            rows, "region_code string, video_id string, ingestion_date date, view_count long"))
+        out = learning.forecast(feats, learning.forecast_weights(feats), horizon=1)
+        return {(r.video_id, r.ingestion_date.day): r.forecast_views for r in out.collect()}
+
+    up, down = forecasts(800), forecasts(1)
+    assert all(up[k] == down[k] for k in up if k[1] < 4)
+    assert all(up[f"v{i}", 1] == 100 * (i + 1) for i in range(20))
+    assert sum(up[f"v{i}", 3] > 400 * (i + 1) for i in range(20)) == 20
+
+
+def test_forecast_of_an_empty_feed(spark):
+    feats = learning.forecast_features(spark.createDataFrame(
+        [], "region_code string, video_id string, ingestion_date date, view_count long"))
+    assert learning.forecast(feats, learning.forecast_weights(feats), horizon=1).count() == 0

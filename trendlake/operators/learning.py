@@ -1,15 +1,16 @@
 """Learned estimates over silver: category ids for items that arrive without one, and
 next-day view counts of trending videos.
 
-Both are Spark ML pipelines whose training runs as distributed aggregations, never
-gathering the examples on the driver: Naive Bayes needs one pass over hashed term
-frequencies, the forecast is a linear model on log-scaled history features.
+Training runs as distributed aggregations and never gathers the examples on the driver:
+Naive Bayes needs one pass over hashed term frequencies, and the forecast is a linear model
+on log-scaled history features, fitted from sums per day.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
@@ -18,10 +19,8 @@ from pyspark.ml.feature import (
     IndexToString,
     RegexTokenizer,
     StringIndexer,
-    VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,17 +90,12 @@ def uncategorised(silver: DataFrame) -> DataFrame:
             .select("region_code", "ingestion_date", "video_id", "category_id", _text(silver).alias("text")))
 
 
-# Longest gap to a video's next appearance that still counts as a training target.
-MAX_HORIZON_DAYS = 7
-
-
 def forecast_features(latest: DataFrame) -> DataFrame:
     """History features of each region, video and day from deduplicated daily rows.
 
-    ``target`` is the log view count at the video's next date in the region when that
-    date is at most ``MAX_HORIZON_DAYS`` away, with the distance as ``horizon``; few
-    videos trend on consecutive days, so the model learns from every short gap and is
-    asked for a horizon of one day.
+    ``target`` is the log view count at the video's next date in the region, ``horizon``
+    days later; few videos trend on consecutive days, so the model learns from every gap
+    and is asked for a horizon of one day.
     """
     w = Window.partitionBy("region_code", "video_id").orderBy("ingestion_date")
     logv = F.log1p(F.greatest(F.col("view_count"), F.lit(0)).cast("double"))
@@ -111,29 +105,51 @@ def forecast_features(latest: DataFrame) -> DataFrame:
          .withColumn("prev_log", F.lag("log_views").over(w))
          .withColumn("prev_gap", F.datediff("ingestion_date", F.lag("ingestion_date").over(w)))
          .withColumn("days_seen", F.row_number().over(w).cast("double"))
-         .withColumn("_gap", F.datediff(F.lead("ingestion_date").over(w), "ingestion_date"))
-         .withColumn("_next_views", F.lead("view_count").over(w)))
+         .withColumn("horizon", F.datediff(F.lead("ingestion_date").over(w), "ingestion_date"))
+         .withColumn("target", F.lead("log_views").over(w))
+         .withColumn("next_day_views", F.when(F.col("horizon") == 1, F.lead("view_count").over(w))))
     growth = F.when(F.col("prev_log").isNotNull(), (F.col("log_views") - F.col("prev_log")) / F.col("prev_gap"))
-    known = F.col("_gap") <= MAX_HORIZON_DAYS
     return (f.withColumn("growth", F.coalesce(growth, F.lit(0.0)))
             .withColumn("has_prev", F.col("prev_log").isNotNull().cast("double"))
-            .withColumn("horizon", F.when(known, F.col("_gap")).otherwise(1).cast("double"))
-            .withColumn("target", F.when(known, F.log1p(F.greatest("_next_views", F.lit(0)).cast("double"))))
-            .withColumn("next_day_views", F.when(F.col("_gap") == 1, F.col("_next_views")))
-            .drop("_gap", "_next_views", "prev_log", "prev_gap"))
+            .drop("prev_log", "prev_gap"))
 
 
-FORECAST_INPUTS = ["log_views", "growth", "has_prev", "days_seen", "horizon"]
+#: Pull towards "views stay as they are", in examples.
+FORECAST_PRIOR = 10.0
 
 
-def forecast_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="target", regParam=0.01, maxIter=50),
-    ])
+def _inputs(horizon: F.Column) -> list[F.Column]:
+    return [F.lit(1.0), F.col("log_views"), F.col("growth"), F.col("has_prev"), F.log("days_seen"),
+            F.log1p(horizon.cast("double"))]
+
 
+def forecast_weights(features: DataFrame) -> DataFrame:
+    """(ingestion_date, weights): for each date, a linear model of the change in log views.
 
-def forecast(model: PipelineModel, features: DataFrame, horizon: int | None = None) -> DataFrame:
-    """Apply the model; with ``horizon`` every row is asked for that many days ahead."""
-    rows = features if horizon is None else features.withColumn("horizon", F.lit(float(horizon)))
-    return model.transform(rows).withColumn("forecast_views", F.round(F.expm1("prediction")).cast("long"))
+    A date's model is fitted by least squares on the targets observed up to that date, so
+    no forecast knows its own future. The examples are summed per day on the cluster; the
+    driver adds up and solves one small system for each date.
+    """
+    x = _inputs(F.col("horizon"))
+    n = len(x)
+    change = F.col("target") - F.col("log_views")
+    sums = [F.coalesce(F.sum(a * b), F.lit(0.0)) for a in x for b in [*x, change]]
+    observed = F.date_add("ingestion_date", F.col("horizon").cast("int"))
+    days = {r[0]: np.array(r[1]).reshape(n, n + 1) for r in
+            features.where(F.col("target").isNotNull()).groupBy(observed.alias("day")).agg(F.array(*sums)).collect()}
+    dates = {r[0] for r in features.select("ingestion_date").distinct().collect()}
+    total, rows = np.zeros((n, n + 1)), []
+    for day in sorted(dates | set(days)):
+        total = total + days.get(day, 0)
+        weights = np.linalg.solve(total[:, :n] + FORECAST_PRIOR * np.eye(n), total[:, n])
+        rows.append((day, [float(w) for w in weights]))
+    return features.sparkSession.createDataFrame(rows, "ingestion_date date, weights array<double>")
+
+
+def forecast(features: DataFrame, weights: DataFrame, horizon: int | None = None) -> DataFrame:
+    """Add the forecast log views and views; with ``horizon`` every row is asked for that many days ahead."""
+    x = _inputs(F.col("horizon") if horizon is None else F.lit(horizon))
+    change = sum((F.col("weights")[i] * value for i, value in enumerate(x)), F.lit(0.0))
+    return (features.join(F.broadcast(weights), "ingestion_date")
+            .withColumn("prediction", F.col("log_views") + change).drop("weights")
+            .withColumn("forecast_views", F.round(F.expm1(F.greatest("prediction", F.lit(0.0)))).cast("long")))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendlake.operators import learning, trends
 from trendlake.plans.feed import silver
+from trendlake.session import cut_lineage
 
 
 def category_from_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,22 +23,18 @@ def category_from_text_classifier(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = trends.dedup_latest_snapshot(silver(spark, data_dir))
-    return learning.forecast_features(latest).persist(StorageLevel.MEMORY_AND_DISK)
+    """The features of every region, video and day, materialised once for fitting and forecasting."""
+    return cut_lineage(learning.forecast_features(trends.dedup_latest_snapshot(silver(spark, data_dir))))
 
 
 def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each video's views at the next day's last snapshot, per region and day.
 
-    The model learns from every day whose next calendar day was observed; every row,
-    including each video's newest day, gets a forecast.
+    Each day's forecasts come from a model of what had been observed by that day; before
+    anything was, the last count is carried forward. ``next_day_views`` is what came, if
+    the video trended on the next day.
     """
     features = forecast_training(spark, data_dir)
-    examples = features.where(F.col("target").isNotNull())
-    if examples.limit(1).count() == 0:
-        # No video came back within the horizon: carry the last count forward.
-        scored = features.withColumn("forecast_views", F.col("view_count"))
-    else:
-        scored = learning.forecast(learning.forecast_pipeline().fit(examples), features, horizon=1)
+    scored = learning.forecast(features, learning.forecast_weights(features), horizon=1)
     return scored.select(
         "region_code", "video_id", "ingestion_date", "view_count", "forecast_views", "next_day_views")
