@@ -50,12 +50,6 @@ def valid_date(c) -> Column:
     return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def path_part(c, n: int) -> Column:
-    """Part n (1 = region, 2 = folder, 3 = file) of a REGION/FOLDER/FILE path, else NULL."""
-    p = _col(c)
-    return F.when(p.rlike(THREE_PART_PATH), F.regexp_extract(p, THREE_PART_PATH, n))
-
-
 def path_region(c) -> Column:
     """Region of a REGION/yyyy-MM-dd/FILE path; NULL for any other path."""
     return _non_empty(F.regexp_extract(_col(c), DATED_PATH, 1))

@@ -1,6 +1,6 @@
 """Approximate monitoring aggregates: distinct videos, view quantiles and heavy-hitter channels.
 
-They use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna quantile
+They use Spark's mergeable sketches (HyperLogLog and the Greenwald-Khanna quantile
 summary), which aggregate partially on each task and merge after the shuffle, so a
 hot region or day costs no more than any other.
 """
@@ -10,34 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.session import cut_lineage
-
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Below this estimate a group is recounted exactly, so small counts are exact.
-EXACT_BELOW = 1000
+# The sketch keeps 2**14 registers: about 0.8 % standard error, and small counts come out exact.
+DISTINCT_LG_REGISTERS = 14
 # Accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 
 
 def approx_distinct_videos_daily(silver: DataFrame) -> DataFrame:
-    """Estimated distinct videos per region and day, exact for small groups, plus exact entries.
-
-    Groups whose estimate is under ``EXACT_BELOW`` are recounted exactly from their own
-    rows only, which keeps small counts exact without an exact pass over big groups.
-    """
-    keys = ["region_code", "ingestion_date"]
-    # The narrow rows are read twice (estimate, then exact recount): materialise them once.
-    silver = cut_lineage(silver.select(*keys, "video_id"))
-    est = (silver.groupBy(*keys)
-           .agg(F.approx_count_distinct("video_id", DISTINCT_RSD).alias("_est"),
-                F.count(F.lit(1)).alias("entries")))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (silver.join(small, keys, "left_semi")
-             .groupBy(*keys).agg(F.countDistinct("video_id").alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("long").alias("approx_videos"), "entries"))
+    """Estimated distinct videos per region and day, and the exact number of entries, in one pass."""
+    sketch = F.hll_sketch_agg("video_id", DISTINCT_LG_REGISTERS)
+    return (silver.groupBy("region_code", "ingestion_date")
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("approx_videos"),
+                 F.count(F.lit(1)).alias("entries")))
 
 
 def approx_view_quantiles(silver: DataFrame) -> DataFrame:

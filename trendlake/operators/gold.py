@@ -66,14 +66,3 @@ def daily_most_liked(silver: DataFrame) -> DataFrame:
 def latest_date(silver: DataFrame) -> DataFrame:
     """One row: the newest ingestion date in silver, NULL when silver is empty."""
     return silver.agg(F.max("ingestion_date").alias("latest_date"))
-
-
-def latest_slice(silver: DataFrame) -> DataFrame:
-    """Silver rows of the newest ingestion date, as a scalar-subquery filter that prunes partitions."""
-    newest = silver.agg(F.max("ingestion_date"))
-    return silver.where(F.col("ingestion_date") == newest.scalar())
-
-
-def slice_dates(df: DataFrame) -> DataFrame:
-    """Distinct ingestion dates of a slice: the partitions a refresh replaces."""
-    return df.select("ingestion_date").distinct()

@@ -2,23 +2,19 @@
 
 Each entry links its tags as a star around its smallest tag instead of a clique, which
 gives the same components with edges linear in the number of tags. Components are
-then found by min-label propagation with pointer jumping: every round each tag takes
-the smallest label among its neighbours, then the label of that label. Rounds are
-joins and group-bys; lineage is cut into the shared checkpoint folder every few rounds.
+then found by contraction: every round each place moves to its least neighbour, links are
+rewritten to the new places, and links inside one place vanish. Settled clusters have no
+links left, so later rounds only touch what is still open.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.parsing import normalize_tag
 from trendlake.session import cut_lineage
 
-MAX_ROUNDS = 100
-CHECKPOINT_EVERY = 3
-
 
 def tag_edges(silver: DataFrame) -> DataFrame:
     """Undirected (src, dst) edges linking each entry's tags to its smallest tag, plus every tag itself."""
@@ -32,28 +28,23 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component) with component = least node id of the node's connected component.
 
     ``edges`` has columns (a, b), treated as undirected; ``nodes`` has column ``node``.
-    Edges and nodes are materialised once; each round's labels are persisted, and
-    lineage is cut into the shared checkpoint folder every few rounds.
     """
-    und = cut_lineage(edges.select("a", "b")
-                      .union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
-    for i in range(MAX_ROUNDS):
-        neigh = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                 .groupBy("a").agg(F.min("label").alias("_nl")))
-        step = (labels.join(neigh.withColumnRenamed("a", "node"), "node", "left")
-                .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the current label.
-        jump = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left")
-                .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jump = cut_lineage(jump) if (i + 1) % CHECKPOINT_EVERY == 0 else jump.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (jump.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = jump
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    # A hash in front puts the names in random order, which keeps the number of rounds small.
+    place = lambda c: F.struct(F.xxhash64(c).alias("order"), F.col(c).alias("name"))
+    places = cut_lineage(nodes.select("node").distinct().select("node", place("node").alias("place")))
+    links = cut_lineage(edges.where("a <> b").select(place("a").alias("u"), place("b").alias("v")).distinct())
+    while not links.isEmpty():
+        both = links.union(links.select("v", "u"))
+        moves = cut_lineage(both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("to")))
+        places = (places.join(moves.withColumnRenamed("u", "place"), "place", "left")
+                  .select("node", F.coalesce("to", "place").alias("place")))
+        links = cut_lineage(
+            links.join(moves.withColumnRenamed("to", "new_u"), "u")
+            .join(moves.select(F.col("u").alias("v"), F.col("to").alias("new_v")), "v").where("new_u <> new_v")
+            .select(F.least("new_u", "new_v").alias("u"), F.greatest("new_u", "new_v").alias("v")).distinct())
+    places = cut_lineage(places)
+    least = places.groupBy("place").agg(F.min("node").alias("component"))
+    return places.join(least, "place").select("node", "component")
 
 
 def tag_components(silver: DataFrame) -> DataFrame:

@@ -33,10 +33,6 @@ def category_options(daily: DataFrame) -> DataFrame:
     return names.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def on_date(daily: DataFrame, date) -> DataFrame:
-    return daily.where(F.col("ingestion_date") == F.lit(date).cast("date"))
-
-
 def in_range(daily: DataFrame, start, end) -> DataFrame:
     return daily.where(F.col("ingestion_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
@@ -146,7 +142,9 @@ def resolve_selections(selections: DataFrame, daily: DataFrame) -> DataFrame:
             .when(F.size("categories") == 0, "all").otherwise("listed"))
     return sel.select("selection_id", "region_code", snap.alias("snapshot_date"),
                       F.coalesce(F.col("start_date"), F.date_sub(snap, DEFAULT_RANGE_DAYS)).alias("range_start"),
-                      mode.alias("mode"), F.array_distinct("categories").alias("categories"))
+                      mode.alias("mode"),
+                      F.array_sort(F.array_distinct(F.coalesce("categories", F.array().cast("array<string>"))))
+                      .alias("categories")).distinct()
 
 
 def _passes(mode, categories, name):
@@ -156,43 +154,50 @@ def _passes(mode, categories, name):
 
 
 def selection_kpis(selections: DataFrame, daily: DataFrame) -> DataFrame:
-    """Snapshot KPIs of every saved selection; none for a selection without matching rows."""
+    """Snapshot KPIs of every saved selection; none for a selection without matching rows.
+
+    Selections that ask the same are answered once, so a popular region's default view
+    costs no more than any other.
+    """
+    asked = ["region_code", "snapshot_date", "mode", "categories"]
     sel = resolve_selections(selections, daily).where(F.col("snapshot_date").isNotNull())
     rows = daily.select("region_code", F.col("ingestion_date").alias("snapshot_date"), "category_name",
                         "total_views", "total_likes", "video_count")
-    matched = (sel.join(rows, ["region_code", "snapshot_date"])
+    matched = (sel.select(*asked).distinct().join(rows, ["region_code", "snapshot_date"])
                .where(_passes(F.col("mode"), F.col("categories"), F.col("category_name"))))
-    return (matched.groupBy("selection_id", "snapshot_date")
-            .agg(F.coalesce(F.sum("total_views"), F.lit(0)).cast("long").alias("views"),
-                 F.coalesce(F.sum("total_likes"), F.lit(0)).cast("long").alias("likes"),
-                 F.coalesce(F.sum("video_count"), F.lit(0)).cast("long").alias("videos")))
+    answers = (matched.groupBy(*asked)
+               .agg(F.coalesce(F.sum("total_views"), F.lit(0)).cast("long").alias("views"),
+                    F.coalesce(F.sum("total_likes"), F.lit(0)).cast("long").alias("likes"),
+                    F.coalesce(F.sum("video_count"), F.lit(0)).cast("long").alias("videos")))
+    return sel.join(answers, asked).select("selection_id", "snapshot_date", "views", "likes", "videos")
 
 
 def selection_view_series(selections: DataFrame, daily: DataFrame) -> DataFrame:
     """Zero-filled views-over-time rows of every saved selection.
 
     Each selection's range is clamped to its region's data before the dates are
-    expanded, so an absurd range never expands beyond the dates that exist.
+    expanded, so an absurd range never expands beyond the dates that exist. Selections
+    that then ask the same are answered once.
     """
     bounds = daily.groupBy("region_code").agg(F.min("ingestion_date").alias("_lo"),
                                               F.max("ingestion_date").alias("_hi"))
+    asked = F.struct("region_code", F.greatest("range_start", "_lo").alias("first"),
+                     F.least("snapshot_date", "_hi").alias("last"), "mode", "categories")
     sel = (resolve_selections(selections, daily).join(bounds, ["region_code"])
            .where(F.col("range_start") <= F.col("snapshot_date"))
-           .withColumn("_from", F.greatest("range_start", "_lo"))
-           .withColumn("_to", F.least("snapshot_date", "_hi"))
-           .where(F.col("_from") <= F.col("_to")))
-    days = sel.select("selection_id", "region_code", "mode", "categories",
-                      F.explode(F.sequence("_from", "_to")).alias("ingestion_date"))
+           .select("selection_id", asked.alias("asked")).where("asked.first <= asked.last"))
+    days = (sel.select("asked").distinct()
+            .select("asked", "asked.region_code", F.explode(F.sequence("asked.first", "asked.last")).alias("ingestion_date")))
     slice_ = (days.join(daily.select("region_code", "ingestion_date", "category_name", "total_views"),
                         ["region_code", "ingestion_date"])
-              .where(_passes(F.col("mode"), F.col("categories"), F.col("category_name"))
+              .where(_passes(F.col("asked.mode"), F.col("asked.categories"), F.col("category_name"))
                      & F.col("category_name").isNotNull()))
-    sums = (slice_.groupBy("selection_id", "ingestion_date", "category_name")
+    sums = (slice_.groupBy("asked", "ingestion_date", "category_name")
             .agg(F.sum("total_views").alias("_views")))
-    dates = sums.select("selection_id", "ingestion_date").distinct()
-    names = sums.select("selection_id", "category_name").distinct()
-    grid = dates.join(names, "selection_id")
-    return (grid.join(sums, ["selection_id", "ingestion_date", "category_name"], "left")
+    dates = sums.select("asked", "ingestion_date").distinct()
+    names = sums.select("asked", "category_name").distinct()
+    cells = dates.join(names, "asked").join(sums, ["asked", "ingestion_date", "category_name"], "left")
+    return (sel.join(cells, "asked")
             .select("selection_id", "ingestion_date", "category_name",
                     F.coalesce(F.col("_views"), F.lit(0)).cast("long").alias("views")))
 

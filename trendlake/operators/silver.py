@@ -19,12 +19,8 @@ from trendlake.functions.parsing import (
     path_region,
     path_snapshot_time,
 )
-from trendlake.operators.joins import left_join_small
 from trendlake.schemas import SILVER_COLUMNS
 
-# Largest category dimension that is broadcast; a bigger one is shuffle-joined.
-MAX_BROADCAST_CATEGORIES = 200_000
-
 
 def flatten_videos(items: DataFrame) -> DataFrame:
     """Every bronze item as typed flat columns; no row is dropped.
@@ -64,7 +60,7 @@ def flatten_categories(docs: DataFrame) -> DataFrame:
 def with_category(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Left join on region and exact category id; unmatched or NULL ids get a NULL name."""
     dim = categories.select("region_code", "category_id", "category_name")
-    return left_join_small(videos, dim, ["region_code", "category_id"], MAX_BROADCAST_CATEGORIES)
+    return videos.join(dim, ["region_code", "category_id"], "left")
 
 
 def silver_rows(items: DataFrame, docs: DataFrame, processed_at: dt.datetime | None = None,
@@ -101,13 +97,6 @@ def silver_rows(items: DataFrame, docs: DataFrame, processed_at: dt.datetime | N
     return enriched.select(*cols, clock.cast("timestamp").alias("processed_timestamp"), *extra)
 
 
-def stamp(df: DataFrame, date, processed_at: dt.datetime | None = None) -> DataFrame:
-    """Add the audit columns: the run's clock and the ingestion date being processed."""
-    clock = F.lit(processed_at) if processed_at is not None else F.current_timestamp()
-    return df.withColumns({"processed_timestamp": clock.cast("timestamp"),
-                           "ingestion_date": F.lit(date).cast("date")})
-
-
 def published(silver: DataFrame) -> DataFrame:
     """Silver in exactly the published columns."""
     return silver.select(*SILVER_COLUMNS)

@@ -20,28 +20,30 @@ def _with_instant(silver: DataFrame) -> DataFrame:
     return silver.withColumn("instant", snapshot_instant("ingestion_date", "snapshot_time"))
 
 
+def _few(column: str) -> F.Column:
+    """Distinct non-NULL values of a column that has few (regions, dates, times of day), without copying rows."""
+    return F.size(F.collect_set(column)).cast("long")
+
+
 def dedup_latest_snapshot(silver: DataFrame) -> DataFrame:
     """Each video once per region and day, from the day's last snapshot file.
 
     Ties inside that file go to the greatest views, likes, comments, then the text
-    columns ascending; ``snapshots`` counts all of the video's rows that day.
-    Identical rows are first collapsed with a count (a partial aggregate), so a window
-    partition holds a video's distinct variants of the day, never its copies.
+    columns ascending, NULLs last throughout; ``snapshots`` counts all of the video's
+    rows that day. One partially aggregated group-by does both, so a video's copies never
+    meet in one task and rows are shuffled once.
     """
     keys = ["region_code", "ingestion_date", "video_id"]
-    cols = keys + ["snapshot_time", "video_title", "channel_title", "category_name",
-                   "view_count", "like_count", "comment_count"]
-    variants = (silver.where(F.col("video_id").isNotNull())
-                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
-    w = Window.partitionBy(*keys).orderBy(
-        F.col("snapshot_time").desc_nulls_last(), F.col("view_count").desc_nulls_last(),
-        F.col("like_count").desc_nulls_last(), F.col("comment_count").desc_nulls_last(),
-        F.col("video_title").asc_nulls_last(), F.col("channel_title").asc_nulls_last(),
-        F.col("category_name").asc_nulls_last())
-    return (variants
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("snapshots", F.sum("_copies").over(Window.partitionBy(*keys)))
-            .where(F.col("_rn") == 1).drop("_rn", "_copies"))
+    texts = ["video_title", "channel_title", "category_name"]
+    kept = ["snapshot_time", *texts, "view_count", "like_count", "comment_count"]
+    # The least struct wins: ~x falls as x grows, without overflow, and a NULL sorts behind its flag.
+    greatest = [F.col("snapshot_time").cast("long"), *[F.col(c) for c in ("view_count", "like_count", "comment_count")]]
+    order = [part for value in [*[F.bitwise_not(g) for g in greatest], *[F.col(c) for c in texts]]
+             for part in (value.isNull(), value)]
+    best = F.min_by(F.struct(*kept), F.struct(*[part.alias(f"_{i}") for i, part in enumerate(order)]))
+    return (silver.where(F.col("video_id").isNotNull()).groupBy(*keys)
+            .agg(best.alias("_best"), F.count(F.lit(1)).alias("snapshots"))
+            .select(*keys, *[F.col("_best")[c].alias(c) for c in kept], "snapshots"))
 
 
 def video_daily_growth(latest: DataFrame) -> DataFrame:
@@ -239,7 +241,7 @@ def duration_buckets(silver_with_duration: DataFrame) -> DataFrame:
 def region_daily_summary(silver: DataFrame) -> DataFrame:
     """Size of each region's trending feed per day."""
     return (silver.groupBy("region_code", "ingestion_date")
-            .agg(F.countDistinct("snapshot_time").alias("snapshots"),
+            .agg(_few("snapshot_time").alias("snapshots"),
                  F.count(F.lit(1)).alias("entries"),
                  F.countDistinct("video_id").alias("distinct_videos"),
                  F.countDistinct("channel_title").alias("distinct_channels"),
@@ -298,8 +300,8 @@ def channel_reach(silver: DataFrame) -> DataFrame:
     """How widely each exact channel title trends: regions, days, videos, entries and span."""
     return (silver.where(F.col("channel_title").isNotNull())
             .groupBy("channel_title")
-            .agg(F.countDistinct("region_code").alias("regions"),
-                 F.countDistinct("ingestion_date").alias("days"),
+            .agg(_few("region_code").alias("regions"),
+                 _few("ingestion_date").alias("days"),
                  F.countDistinct("video_id").alias("videos"),
                  F.count(F.lit(1)).alias("entries"),
                  F.min("ingestion_date").alias("first_date"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
-from trendlake.functions.parsing import path_date
+from trendlake.functions.parsing import path_date, valid_date
 from trendlake.operators import gold, quality
 from trendlake.operators.silver import published, silver_rows
 from trendlake.plans.feed import SILVER_SQL_CTES, items_of_dates, run_clock
@@ -40,6 +40,15 @@ def newest_bronze_date(listing: DataFrame) -> dt.date:
     return row
 
 
+def newest_lines_date(listing: DataFrame) -> dt.date:
+    """Newest date folder of a JSON Lines layout, from file names alone; fails when there is none."""
+    folder = F.regexp_extract("path", r"(?:^|/)ingestion_date=([^/]+)/", 1)
+    newest = listing.agg(F.max(valid_date(folder))).collect()[0][0]
+    if newest is None:
+        raise NoSnapshot("no ingestion_date=yyyy-MM-dd folder in the bronze listing")
+    return newest
+
+
 def build_silver(items: DataFrame, docs: DataFrame, lake: Lake, dates: Iterable,
                  processed_at: dt.datetime | None = None) -> DataFrame:
     """Replace the silver partitions of ``dates`` with those dates' bronze items.
@@ -131,13 +140,8 @@ def storage_to_silver(spark: SparkSession, bronze_root: str, docs: DataFrame, la
     if layout not in ("arrays", "lines"):
         raise ValueError(f"unknown bronze layout {layout!r}")
     if dates is None:
-        if layout == "arrays":
-            dates = [newest_bronze_date(bronze_files.list_bronze(spark, bronze_root))]
-        else:
-            newest = bronze_files.read_snapshot_lines(spark, bronze_root).agg(F.max("ingestion_date")).collect()[0][0]
-            if newest is None:
-                raise NoSnapshot(f"no snapshot under {bronze_root}")
-            dates = [newest]
+        listing = bronze_files.list_bronze(spark, bronze_root)
+        dates = [newest_bronze_date(listing) if layout == "arrays" else newest_lines_date(listing)]
     read = bronze_files.read_snapshot_arrays if layout == "arrays" else bronze_files.read_snapshot_lines
     return build_silver(read(spark, bronze_root, dates), docs, lake, dates)
 

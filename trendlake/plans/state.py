@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.functions.parsing import snapshot_instant
-from trendlake.operators import state, trends
+from trendlake.operators import state
 from trendlake.plans.feed import SILVER_SQL_CTES, silver
 from trendlake.plans.lake import Lake, fresh_lake
 from trendlake.session import cut_lineage
@@ -47,12 +47,6 @@ def merge_channel_dates(silver_rows: DataFrame, lake: Lake, dates: Iterable) ->
     return state.channel_totals(merged)
 
 
-def merged_dates(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Dates whose channel partials are in the table."""
-    return (tables.read_table(spark, lake.channel_contributions, CONTRIBUTIONS, missing_ok=True)
-            .select("ingestion_date").distinct())
-
-
 def _versioned(root: str, version: int) -> str:
     return f"{root}/version={version:08d}"
 
@@ -96,11 +90,8 @@ TITLE_OBSERVATIONS = T.StructType([
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title versions of every video with their validity intervals, written as the history table."""
-    lake = fresh_lake(spark, "video_title_history")
-    history = trends.title_versions(silver(spark, data_dir))
-    history.write.mode("overwrite").parquet(_versioned(lake.title_history, 0))
-    return tables.read_table(spark, _versioned(lake.title_history, 0), TITLE_HISTORY)
+    """Title versions of every video with their validity intervals: the feed's days merged into a new history."""
+    return merge_title_days(spark, fresh_lake(spark, "video_title_history"), silver(spark, data_dir), 0)
 
 
 def merge_title_days(spark: SparkSession, lake: Lake, silver_days: DataFrame, version: int) -> DataFrame:
@@ -110,7 +101,7 @@ def merge_title_days(spark: SparkSession, lake: Lake, silver_days: DataFrame, ve
     (so a rerun changes nothing), then the versions of the videos they touched are
     rebuilt and the history is written as a new version.
     """
-    rows = title_rows(silver_days).select(*TITLE_OBSERVATIONS.fieldNames())
+    rows = cut_lineage(title_rows(silver_days).select(*TITLE_OBSERVATIONS.fieldNames()))
     dates = [r[0] for r in rows.select("ingestion_date").distinct().collect()]
     # Videos the replaced partitions held before, kept before the files are replaced.
     before = cut_lineage(tables.read_table(spark, lake.title_observations, TITLE_OBSERVATIONS, missing_ok=True)
@@ -155,4 +146,3 @@ SELECT video_id,
   video_title, instant AS valid_from,
   lead(instant) OVER (PARTITION BY video_id ORDER BY instant, video_title COLLATE "binary") AS valid_to
 FROM s"""
-

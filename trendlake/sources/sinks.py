@@ -73,9 +73,3 @@ _OUT_OF_RANGE = "row outside the requested partitions: "
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole unpartitioned table."""
     df.write.mode("overwrite").format(fmt).save(path)
-
-
-def append_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Append rows to a partitioned table, rebalanced so big partitions split across tasks."""
-    (df.hint("rebalance", *partition_cols).write.mode("append")
-     .partitionBy(*partition_cols).format(fmt).save(path))
