@@ -219,6 +219,19 @@ def test_toxicity_held_out(spark):
     assert toxicity.without_toxic(docs, model).columns == docs.columns
 
 
+def test_toxicity_by_long_words(spark):
+    rng = random.Random(12)
+    # An insult made up for the test: every six letters of it stand in the harmless words too, only the whole does not.
+    rows = [(i, made_up_text(rng, 60) + (" zorgblatun " if i % 4 == 0 else " zorgblat rgblatun ") + made_up_text(rng, 9), i % 4 == 0)
+            for i in range(600)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t, _ in rows], DOCS)
+    labels = spark.createDataFrame([(i, int(x)) for i, _, x in rows], "doc_id long, toxic int")
+    model = toxicity.train(docs.where("doc_id % 3 <> 1"), labels.where("doc_id % 3 <> 1"))
+    got = {r.doc_id: r.toxicity for r in toxicity.scored(docs, model).collect()}
+    right = [(got[i] >= toxicity.TOXIC) == x for i, _, x in rows if i % 3 == 1]
+    assert sum(right) >= 0.97 * len(right)
+
+
 def test_urls_follow_rules_and_models(spark):
     urls = ["http://A.example.NET/en/1?q", "https://b.example.net/de/1", "http://example.com/de/2#x", "http://x.org/fr/3", "nothing", None,
             "http://notexample.com/de/2", "http://x.net", "http://y.example.com/en/4"]

@@ -1,18 +1,18 @@
 """Toxicity by weak supervision: many voters, a label model and a linear classifier.
 
 Voters are insults of a lexicon, typographic patterns, and subwords that mark labelled
-toxic documents, so that insults of any language count. The label model learns from which
-texts they mark how accurate each voter is, and from how often two of them agree over the
-whole corpus which are correlated, such as overlapping subwords; those share one vote. The
-model's posterior then labels a bounded sample of documents for a logistic regression,
-which is calibrated on given labels and scores every text.
+toxic documents, so that insults of any language count, short or long. The label model
+learns from which texts they mark how accurate each voter is, and from how often two of
+them agree over the whole corpus which are correlated, such as overlapping subwords; those
+share one vote. The model's posterior then labels a bounded sample of documents for a
+logistic regression, which is calibrated on given labels and scores every text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,12 @@ INSULTS = ("clown", "coward", "cretin", "disgusting", "dumbass", "fool", "garbag
            "moron", "parasite", "pathetic", "pig", "scum", "stupid", "trash", "vermin", "worthless")
 #: Shouting, rows of exclamation marks, and censored words.
 PATTERNS = (r"\b[A-Z]{4,}\b.*\b[A-Z]{4,}\b", r"!{3,}", r"\b\w\*{2,}\w*\b")
-GRAMS = (4, 6)
-BITS = 18
+#: Subwords are runs of so many bytes, the first so many bytes of longer words, and whole words. Each kind has
+#: 2**BITS buckets, so many that a rare mark seldom shares one with a common subword.
+GRAMS = (4, 6, 9)
+BEGINNINGS = (5, 7, 9)
+KINDS = len(GRAMS) + len(BEGINNINGS) + 1
+BITS = 20
 #: Subwords that vote, how many of them a toxic document should have, and subwords that the classifier may weigh.
 SUBWORD_VOTERS = 128
 VOTERS_EACH = 3
@@ -45,12 +49,39 @@ TOXIC = 0.7
 
 @dataclass
 class Model:
-    #: Feature number of each hashed subword, or -1; the first features are INSULTS and PATTERNS.
-    numbers: np.ndarray = field(default_factory=lambda: np.full(len(GRAMS) << BITS, -1, np.int32))
-    features: int = len(INSULTS) + len(PATTERNS)
+    #: Hashed subwords that are features; INSULTS and PATTERNS are the features before them.
+    subwords: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     weights: np.ndarray | None = None
     bias: float = 0.0
 
+    @property
+    def features(self) -> int:
+        return len(INSULTS) + len(PATTERNS) + len(self.subwords)
+
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """Feature number of each hashed subword, or -1. Each worker builds it, since it is much larger than the model."""
+        numbers = np.full(KINDS << BITS, -1, np.int32)
+        numbers[self.subwords] = np.arange(self.features - len(self.subwords), self.features)
+        return numbers
+
+
+def _subwords(low: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts' numbers and the hashed subwords in them, kind by kind and block by block."""
+    data, bounds = tx.joined(low)
+    for kind, size in enumerate(GRAMS):
+        for text, bucket in tx.gram_blocks(data, bounds, size, BITS):
+            yield text, bucket + (kind << BITS)
+    words = tx.Words(low)
+    text = np.repeat(np.arange(len(low)), np.diff(words.first))
+    for kind, size in enumerate(BEGINNINGS, len(GRAMS)):
+        longer = words.ends - words.starts > size
+        value = np.zeros(np.count_nonzero(longer), dtype=np.uint64)
+        for k in range(size):
+            value = value * np.uint64(257) + data[words.starts[longer] + k]
+        yield text[longer], (tx.mixed(value) >> np.uint64(64 - BITS)).astype(np.int64) + (kind << BITS)
+    yield text, (words.hashes >> np.uint64(64 - BITS)).astype(np.int64) + (KINDS - 1 << BITS)
+
 
 def _hits(texts: pa.Array, model: Model) -> np.ndarray:
     """(text, feature) pairs, each once, in order."""
@@ -61,27 +92,23 @@ def _hits(texts: pa.Array, model: Model) -> np.ndarray:
     for k, pattern in enumerate(PATTERNS, len(INSULTS)):
         pairs.append((np.flatnonzero(pc.match_substring_regex(pc.fill_null(texts, ""), pattern)), k))
     keys = [rows * model.features + k for rows, k in pairs]
-    data, bounds = tx.joined(low)
-    for k, size in enumerate(GRAMS):
-        for text, bucket in tx.gram_blocks(data, bounds, size, BITS):
-            number = model.numbers[bucket + (k << BITS)]
-            held = number >= 0
-            keys.append(np.unique(text[held] * model.features + number[held]))
+    for text, subword in _subwords(low):
+        number = model.numbers[subword]
+        held = number >= 0
+        keys.append(np.unique(text[held] * model.features + number[held]))
     return np.stack(np.divmod(np.unique(np.concatenate(keys)), model.features), axis=1).astype(np.int64)
 
 
 def _subword_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each subword, in how many toxic and clean documents of the partition it stands."""
-    counts = np.zeros((2, len(GRAMS) << BITS), dtype=np.int32)
+    counts = np.zeros((2, KINDS << BITS), dtype=np.int32)
     for batch in batches:
         for first, last in tx.parts(batch["text"]):
             part = batch.slice(first, last - first)
             toxic = np.array(part["toxic"])
-            data, bounds = tx.joined(tx.folded(part["text"]))
-            for k, size in enumerate(GRAMS):
-                keys = [np.unique((text << BITS) + bucket) for text, bucket in tx.gram_blocks(data, bounds, size, BITS)]
-                keys = np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
-                np.add.at(counts, (toxic[keys >> BITS], (keys & ((1 << BITS) - 1)) + (k << BITS)), 1)
+            keys = [np.unique(text * (KINDS << BITS) + subword) for text, subword in _subwords(tx.folded(part["text"]))]
+            text, subword = np.divmod(np.unique(np.concatenate(keys)), KINDS << BITS)
+            np.add.at(counts, (toxic[text], subword), 1)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[1, seen], pa.int64()),
                                       pa.array(counts[0, seen], pa.int64())], ["subword", "toxic", "clean"])
@@ -186,9 +213,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
              .where(F.col("toxic") >= LEAST_DOCS).withColumn("odds", odds).where(F.col("odds") > float(np.log(LEAST_ODDS)))
              .orderBy(F.desc(F.col("toxic") * F.col("odds")), "subword").limit(FEATURES).collect())
     own = model.features
-    for k, row in enumerate(marks):
-        model.numbers[row["subword"]] = own + k
-    model.features += len(marks)
+    model.subwords = np.array([row["subword"] for row in marks], dtype=np.int64)
     rows = chosen.mapInArrow(partial(_features, model=model), "toxic int, features array<long>").toArrow()
     chosen.unpersist()
     x = np.zeros((len(rows), model.features + 1), dtype=np.float32)
