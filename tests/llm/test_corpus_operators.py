@@ -170,6 +170,16 @@ def test_repeated_passages_go_once(spark):
         assert (middle in (got[i].text or "")) == (i == 0)
 
 
+def test_passages_repeated_inside_one_document_go(spark):
+    rng = random.Random(10)
+    line = made_up_text(rng, 30)
+    parts = [made_up_text(rng, 40) for _ in range(3)]
+    texts = ["\n".join([parts[0], line, parts[1], line, parts[2], line]), "again " * 80]
+    got = {r.doc_id: r.text for r in passages.without_repeats(spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert got[0].split() == " ".join([parts[0], line, parts[1], parts[2]]).split()
+    assert 25 <= len(got[1].split()) < 80
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Numbers, dates and addresses made up for the test.
     rows = [(0, "card 4111 1111 1111 1111 and 4111111111111111.", "s"), (1, "again 4111111111111111, born 1985-02-28", "s"),

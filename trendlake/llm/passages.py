@@ -5,8 +5,9 @@ case and white space. A unit starts at the first word of a line, ends at the las
 starts where the text itself says so: at the word whose surroundings hash lowest among its
 neighbours. A passage that is repeated inside a line, at any offset, therefore has the same
 units wherever it stands, which whole lines alone would not give. Units are grouped by
-digest over the whole corpus; the occurrence in the smallest document id stays, every other
-is removed, and the removed ranges keep their offsets in the original text.
+digest over the whole corpus; the first occurrence in the smallest document id stays, every
+other is removed, also from the same document, and the removed ranges keep their offsets in
+the original text.
 """
 
 from __future__ import annotations
@@ -93,20 +94,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_ranges(docs: DataFrame, size: int = UNIT_WORDS) -> DataFrame:
-    """(doc_id, begin, end, kept_in): byte ranges of repeated units outside the document that keeps them."""
+    """(doc_id, begin, end, kept_in): byte ranges of repeated units, but for the first occurrence and what overlaps it."""
     units = stored(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                    .mapInArrow(partial(_units, size=size), "doc_id long, begin long, end long, digest long"), "units")
-    shared = (units.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-              .where("kept_in < last").select("digest", "kept_in"))
-    return units.join(shared, "digest").where("doc_id <> kept_in").select("doc_id", "begin", "end", "kept_in")
+    place = F.struct("doc_id", "begin", "end")
+    shared = (units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+              .where("kept < last").select("digest", F.col("kept.doc_id").alias("kept_in"), F.col("kept.end").alias("kept_end")))
+    return (units.join(shared, "digest").where("doc_id <> kept_in OR begin >= kept_end")
+            .select("doc_id", "begin", "end", "kept_in"))
 
 
 def without_repeats(docs: DataFrame, size: int = UNIT_WORDS) -> DataFrame:
     """One row per document: doc_id, its text without repeated passages, and the ranges removed.
 
     ``removed`` lists (begin, end) offsets in UTF-8 bytes of the original text, ascending.
-    A passage repeated inside one document only, or shorter than ``size`` words, stays. A
-    null text stays null, and a text without repeats stays as it is. Rows without doc_id
+    A passage shorter than ``size`` words stays. A null text stays null, and a text without repeats stays as it is. Rows without doc_id
     are neither compared nor changed; rows repeated with one doc_id are one document. An
     empty table gives an empty result.
     """

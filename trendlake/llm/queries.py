@@ -54,7 +54,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one holds, and the ranges removed."""
+    """Every document without the passages that stand earlier in the corpus, and the ranges removed."""
     return passages.without_repeats(_table(spark, data_dir, "documents"))
 
 
