@@ -180,6 +180,15 @@ def test_passages_repeated_inside_one_document_go(spark):
     assert 25 <= len(got[1].split()) < 80
 
 
+def test_short_lines_repeated_in_other_surroundings_go(spark):
+    rng = random.Random(13)
+    around = [(made_up_text(rng, 30), made_up_text(rng, 30)) for _ in range(3)]
+    texts = [f"{a}\nAll rights reserved by nobody\n{b}\nSee you soon" for a, b in around]
+    got = {r.doc_id: r.text for r in passages.without_repeats(spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert got[0] == texts[0]
+    assert [got[i] for i in (1, 2)] == [f"{a}\n\n{b}\nSee you soon" for a, b in around[1:]]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Numbers, dates and addresses made up for the test.
     rows = [(0, "card 4111 1111 1111 1111 and 4111111111111111.", "s"), (1, "again 4111111111111111, born 1985-02-28", "s"),

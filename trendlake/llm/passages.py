@@ -4,10 +4,10 @@ Texts are cut into overlapping units of a fixed number of words, read without re
 case and white space. A unit starts at the first word of a line, ends at the last one, or
 starts where the text itself says so: at the word whose surroundings hash lowest among its
 neighbours. A passage that is repeated inside a line, at any offset, therefore has the same
-units wherever it stands, which whole lines alone would not give. Units are grouped by
-digest over the whole corpus; the first occurrence in the smallest document id stays, every
-other is removed, also from the same document, and the removed ranges keep their offsets in
-the original text.
+units wherever it stands, which whole lines alone would not give. Lines with fewer words
+than a unit are units as a whole. Units are grouped by digest over the whole corpus; the
+first occurrence in the smallest document id stays, every other is removed, also from the
+same document, and the removed ranges keep their offsets in the original text.
 """
 
 from __future__ import annotations
@@ -27,12 +27,35 @@ from trendlake.llm.tables import stored
 #: both together is found.
 UNIT_WORDS = 25
 NEIGHBOURS = 20
+#: Shorter lines stay, however often they occur: they are phrases such as a greeting or a closing bracket.
+LINE_WORDS = 5
 
 _NEWLINE = 0x0A
 
 
-def _starts(words: tx.Words, runs: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
-    """Numbers of the words at which a unit starts."""
+def _line_starts(words: tx.Words) -> np.ndarray:
+    """For each word, whether it is the first of a line."""
+    lines = np.concatenate([[0], np.cumsum(words.data == _NEWLINE)])[words.starts]
+    fresh = np.ones(len(lines), dtype=bool)
+    fresh[1:] = lines[1:] != lines[:-1]
+    fresh[words.first[:-1][words.first[:-1] < len(lines)]] = True
+    return fresh
+
+
+def _short_lines(words: tx.Words, fresh: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and digest of every line of LINE_WORDS words or more, but fewer than ``size``."""
+    first = np.flatnonzero(fresh)
+    counts = np.diff(first, append=len(fresh))
+    if not len(first):
+        return first, first, np.zeros(0, np.uint64)
+    place = (np.arange(len(fresh)) - np.repeat(first, counts)).astype(np.uint64)
+    digests = tx.mixed(np.add.reduceat(tx.mixed(words.hashes + place), first))
+    short = (counts >= LINE_WORDS) & (counts < size)
+    return first[short], (first + counts - 1)[short], digests[short]
+
+
+def _starts(runs: np.ndarray, left: np.ndarray, fresh: np.ndarray, size: int) -> np.ndarray:
+    """Numbers of the words at which a unit of ``size`` words starts."""
     whole = left >= size
     anchors = tx.mixed(runs)
     held = np.where(whole, anchors, np.uint64(2**64 - 1))
@@ -41,10 +64,6 @@ def _starts(words: tx.Words, runs: np.ndarray, left: np.ndarray, size: int) -> n
         windows = np.lib.stride_tricks.sliding_window_view(held, NEIGHBOURS)
         picked[np.arange(len(windows)) + windows.argmin(axis=1)] = True
     # The first and the last whole unit of every line.
-    lines = np.concatenate([[0], np.cumsum(words.data == _NEWLINE)])[words.starts]
-    fresh = np.ones(len(runs), dtype=bool)
-    fresh[1:] = lines[1:] != lines[:-1]
-    fresh[words.first[:-1][words.first[:-1] < len(runs)]] = True
     picked |= fresh
     ends = np.append(np.flatnonzero(fresh)[1:], len(runs)) - size
     picked[ends[ends >= 0]] = True
@@ -61,12 +80,16 @@ def _units(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             runs = np.zeros(total, dtype=np.uint64)
             for k in range(min(size, total)):
                 runs[:total - k] += tx.mixed(words.hashes[k:] + np.uint64(k))
-            at = _starts(words, runs, left, size)
+            fresh = _line_starts(words)
+            at = _starts(runs, left, fresh, size)
+            lines, line_ends, digests = _short_lines(words, fresh, size)
+            digests = np.concatenate([tx.mixed(runs[at]), digests])
+            at, until = np.concatenate([at, lines]), np.concatenate([at + size - 1, line_ends])
             text = np.searchsorted(words.first, at, "right") - 1
             base = words.bounds[text]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].take(pa.array(text)), pa.array(words.starts[at] - base, pa.int64()),
-                 pa.array(words.ends[at + size - 1] - base, pa.int64()), pa.array(tx.mixed(runs[at]).view(np.int64))],
+                 pa.array(words.ends[until] - base, pa.int64()), pa.array(digests.view(np.int64))],
                 ["doc_id", "begin", "end", "digest"])
 
 
@@ -108,7 +131,8 @@ def without_repeats(docs: DataFrame, size: int = UNIT_WORDS) -> DataFrame:
     """One row per document: doc_id, its text without repeated passages, and the ranges removed.
 
     ``removed`` lists (begin, end) offsets in UTF-8 bytes of the original text, ascending.
-    A passage shorter than ``size`` words stays. A null text stays null, and a text without repeats stays as it is. Rows without doc_id
+    A passage shorter than ``size`` words stays, unless it is a whole line of LINE_WORDS
+    words or more. A null text stays null, and a text without repeats stays as it is. Rows without doc_id
     are neither compared nor changed; rows repeated with one doc_id are one document. An
     empty table gives an empty result.
     """
