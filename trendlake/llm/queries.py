@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import (decontamination, language, mixing, near_dedup, passages, pseudonyms, sharding, toxicity,
-                           url_filter, vector_dedup)
+from trendlake.llm import (decontamination, language, mixing, near_dedup, passages, pseudonyms, quality, sharding,
+                           token_alignment, toxicity, url_filter, vector_codes, vector_dedup)
 from trendlake.llm.sampling import remainder
 
 #: Only for the sample job: a real run passes a secret of its own to ``pseudonymised``.
@@ -78,3 +81,37 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's url accepted or rejected, by rule or by language model."""
     return url_filter.judged(_table(spark, data_dir, "pages"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common the linked pairs are.
+
+    ``tokenizers`` is the folder with both vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return token_alignment.summary(token_alignment.aligned_and_stored(
+        docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 5) == 0
+    model = quality.train(docs.where(~held_out), _table(spark, data_dir, "labels").where(~held_out))
+    return quality.scored(docs, model).select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+                                              (F.col("quality") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with its error, its label's total error and a digest of the codebooks."""
+    codes, books = vector_codes.compressed(_table(spark, data_dir, "embeddings"), keep=("label",))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    # A label may hold a third of all rows: its rows meet its total under several keys.
+    salts = 32
+    totals = (codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+              .select(F.col("label").alias("of"), "label_error", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
+    salted = codes.withColumn("row_salt", F.pmod(F.xxhash64("vec_id"), F.lit(salts)).cast("int"))
+    return (salted.join(totals, F.col("label").eqNullSafe(F.col("of")) & (F.col("row_salt") == F.col("salt")))
+            .select("vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+                    "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
