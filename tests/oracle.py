@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["trending_items", "api_pages", "category_docs", "bronze_listing", "dashboard_selections"]
+TABLES = ["trending_items", "api_pages", "category_docs", "bronze_listing", "dashboard_selections",
+          "daily_items", "page_arrivals"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -29,7 +29,7 @@ def _page(run, no, status, items=None, token=None, raw=None):
 
 
 # Made-up runs covering each stop rule: complete, failure, empty token, bad body,
-# a page without items, a stored copy of a page, and a missing next page.
+# a page without items, a stored copy of a page, and a missing first or next page.
 PAGES = [
     _page("complete", 1, 200, ["a", "b"], "t1"), _page("complete", 2, 200, ["c"]),
     _page("failed", 1, 200, ["a"], "t1"), _page("failed", 2, 500), _page("failed", 3, 200, ["z"]),
@@ -39,6 +39,7 @@ PAGES = [
     _page("copied", 1, 200, ["m"], "t"), _page("copied", 1, 200, ["m"], "t"), _page("copied", 2, 200, ["n"]),
     _page("gap", 1, 200, ["g"], "t"), _page("gap", 3, 200, ["h"]),
     _page("first_fails", 1, 503), _page("empty_run", 1, 200, []),
+    _page("no_first", 2, 200, ["u"]), _page("no_first", 3, 200, ["v"]), _page("no_first_failed", 2, 500),
 ]
 
 

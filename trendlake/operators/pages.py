@@ -3,8 +3,8 @@
 A run's pages are read in page order, identical stored copies once. A page is good
 when its status is 200 and its body is a complete JSON object. Items are taken from
 good pages until the first page that is not good (excluded) or the first good page
-without a next-page token (included). A page without ``items`` adds nothing. A gap in
-the page numbers ends the run as well, since the next page was never stored.
+without a next-page token (included). A page without ``items`` adds nothing. Nothing
+after a gap in the page numbers counts, so a run whose page 1 isn't stored has no items.
 
 Everything is a window over one run's few pages, partitioned by ``run_id``; items are
 kept as their JSON text, every field in its order and non-ASCII characters as sent.
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake import schemas
 from trendlake.functions.parsing import is_json_object, literal_supplementary, utc_date, utc_hhmmss
 
 BODY_SCHEMA = "struct<items:array<string>,nextPageToken:string>"
@@ -39,8 +40,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
          # A good page with a non-empty token lets collection continue past it.
          .withColumn("_continues", F.col("good") & F.coalesce(F.col("token") != "", F.lit(False)))
          .withColumn("_prev_no", F.lag("page_no").over(w))
-         .withColumn("_in_order", F.when(F.col("_prev_no").isNull(), F.lit(True))
-                     .otherwise(F.col("page_no") == F.col("_prev_no") + 1))
+         .withColumn("_in_order", F.col("page_no") == F.coalesce("_prev_no", F.lit(0)) + 1)
          .withColumn("_blocked", F.coalesce(
              F.sum(F.when(~F.col("_continues") | ~F.col("_in_order"), 1).otherwise(0)).over(before), F.lit(0)))
          .withColumn("used", (F.col("_blocked") == 0) & F.col("_in_order") & F.col("good"))
@@ -70,6 +70,26 @@ def run_items(pages: DataFrame) -> DataFrame:
                     utc_hhmmss("run_started").alias("snapshot_time"), "item_no", "video_id", "item_json"))
 
 
+def landed_items(pages: DataFrame) -> DataFrame:
+    """Each run's kept items as typed bronze rows under the run's snapshot path.
+
+    The path takes the UTC date and time of the run's earliest fetch. ``run_id`` and
+    ``item_no`` come before the bronze columns. Fields that the item lacks are NULL.
+    """
+    source_file = F.concat("region_code", F.lit("/"), utc_date("run_started").cast("string"),
+                           F.lit("/trending_videos_"), utc_hhmmss("run_started"), F.lit(".json"))
+    return (page_items(pages)
+            .select("run_id", "item_no", source_file.alias("source_file"), F.col("run_started").alias("landed_at"),
+                    F.from_json("item_json", schemas.ITEM).alias("_item"))
+            .select("run_id", "item_no", "source_file", "landed_at", "_item.*"))
+
+
+def one_run_per_path(landed: DataFrame) -> DataFrame:
+    """Landed items without the runs that a run of the same path and a greater id overwrites."""
+    last = F.max("run_id").over(Window.partitionBy("source_file"))
+    return landed.withColumn("_last", last).where(F.col("run_id") == F.col("_last")).drop("_last")
+
+
 def truncated_runs_report(pages: DataFrame) -> DataFrame:
     """Per run: pages stored and used, items kept, and why collection stopped."""
     p = classify_pages(pages)
@@ -91,6 +111,7 @@ def truncated_runs_report(pages: DataFrame) -> DataFrame:
               .when(F.col("_stop").isNotNull() & F.col("_stop._in_order") & (F.col("_stop.status") == 200)
                     & ~F.col("_stop.good") & F.col("_last").isNotNull() & (last_token != ""),
                     "bad_body")
+              .when(F.col("_last").isNull() & ~F.col("_stop._in_order"), "missing_page")
               .when(F.col("_last").isNull() & F.col("_stop.status").isNotNull() & (F.col("_stop.status") != 200),
                     "failed_status")
               .when(F.col("_last").isNull(), "bad_body")

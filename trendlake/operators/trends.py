@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.parsing import duration_seconds, hours_between, normalize_tag, snapshot_instant
+from trendlake.functions.parsing import (duration_seconds, hours_between, normalize_tag, path_date, path_region,
+                                          snapshot_instant)
 from trendlake.session import cut_lineage
 
 
@@ -100,10 +101,14 @@ def dropped_out_videos(silver: DataFrame) -> DataFrame:
 
 
 def time_to_trend(silver: DataFrame) -> DataFrame:
-    """Hours from publication to a video's first trending snapshot in any region."""
+    """Hours from publication to a video's first trending snapshot in any region.
+
+    Snapshots without a readable run time don't count as a first one; a video seen only in
+    such has no first snapshot.
+    """
     rows = _with_instant(silver.where(F.col("video_id").isNotNull()))
     first = (rows.groupBy("video_id")
-             .agg(F.min(F.struct("instant", "region_code")).alias("_first"),
+             .agg(F.min(F.when(F.col("instant").isNotNull(), F.struct("instant", "region_code"))).alias("_first"),
                   F.min("publish_timestamp").alias("published_at")))
     return first.select("video_id", F.col("_first.instant").alias("first_seen_at"),
                         F.col("_first.region_code").alias("first_region"), "published_at",
@@ -146,6 +151,39 @@ def tag_counts_daily(silver: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entries"), F.countDistinct("video_id").alias("videos")))
 
 
+def weekly_tag_videos(items: DataFrame) -> DataFrame:
+    """Each region's distinct (week, video, normalised tag) rows; a video without tags has one with a NULL tag.
+
+    Weeks begin on the Monday on or before the bronze item's folder date. Items without an id or a dated folder are left out.
+    """
+    tags = F.array_distinct(F.filter(F.transform("snippet.tags", normalize_tag), lambda t: t.isNotNull()))
+    return (items.where(F.col("id").isNotNull() & path_date("source_file").isNotNull())
+            .select(path_region("source_file").alias("region_code"), F.trunc(path_date("source_file"), "week").alias("week_start"),
+                    F.col("id").alias("video_id"), F.explode_outer(tags).alias("tag")).distinct())
+
+
+def rising_tags(weekly: DataFrame, n: int = 10) -> DataFrame:
+    """Per region and week, the n tags whose share of the trending videos grew most against the week before.
+
+    ``weekly`` comes from ``weekly_tag_videos`` and is read several times. Weeks whose week before had no
+    trending video are left out. Within a region and week all gains have the same denominator, so they are
+    ranked by their numerators, whole numbers; ties go to the tag of more videos, then by tag.
+    """
+    week = ["region_code", "week_start"]
+    later = F.date_add("week_start", 7).alias("week_start")
+    totals = weekly.groupBy(*week).agg(F.countDistinct("video_id").alias("total"))
+    tagged = weekly.where(F.col("tag").isNotNull()).groupBy(*week, "tag").agg(F.count("*").alias("videos"))
+    both = totals.join(totals.select("region_code", later, F.col("total").alias("previous_total")), week)
+    before = tagged.select("region_code", later, "tag", F.col("videos").alias("previous_videos"))
+    grown = (tagged.join(before, [*week, "tag"], "left").join(both, week)
+             .withColumn("previous_videos", F.coalesce("previous_videos", F.lit(0)))
+             .withColumn("_more", F.expr("videos * previous_total - previous_videos * total")).where(F.col("_more") > 0))
+    order = Window.partitionBy(*week).orderBy(F.desc("_more"), F.desc("videos"), "tag")
+    return (grown.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= n)
+            .select(*week, "position", "tag", "videos", "previous_videos",
+                    (F.col("_more") / (F.col("total") * F.col("previous_total"))).alias("gain")))
+
+
 def top_videos_per_category_day(silver: DataFrame, n: int = 3) -> DataFrame:
     """The n most-viewed distinct videos per region, day and category name."""
     per = (silver.where(F.col("video_id").isNotNull() & F.col("view_count").isNotNull())

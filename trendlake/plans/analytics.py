@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators import approx, graph, gold, trends
 from trendlake.plans.feed import SILVER_SQL_CTES, WHITE_SPACE_SQL, silver
+from trendlake.session import cut_lineage
+from trendlake.sources import tables
 
 
 def _silver(spark, data_dir, *extra):
@@ -23,6 +25,11 @@ def silver_dedup_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFram
         "category_name", "view_count", "like_count", "comment_count", "snapshots")
 
 
+def rising_tags_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's ten fastest-rising tags per week, from the regions fetched every morning."""
+    return trends.rising_tags(cut_lineage(trends.weekly_tag_videos(tables.daily_items(spark, data_dir))))
+
+
 def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day view growth per region and video from each day's last snapshot."""
     return trends.video_daily_growth(trends.dedup_latest_snapshot(_silver(spark, data_dir)))
@@ -306,6 +313,25 @@ SELECT region_code, ingestion_date, video_id, view_count,
   view_count - lag(view_count) OVER w AS views_gain
 FROM l WINDOW w AS (PARTITION BY region_code, video_id ORDER BY ingestion_date)"""
 
+RISING_TAGS_WEEKLY_SQL = r"""
+WITH i AS (
+  SELECT split_part(source_file, '/', 1) AS region_code, id, snippet.tags AS tags, CAST(date_trunc('week',
+    try_strptime(NULLIF(regexp_extract(source_file, '^([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$', 2), ''), '%Y-%m-%d')) AS DATE) AS week_start
+  FROM daily_items WHERE id IS NOT NULL),
+v AS (SELECT region_code, week_start, count(DISTINCT id) AS n FROM i WHERE week_start IS NOT NULL GROUP BY ALL),
+u AS (SELECT region_code, week_start, id, unnest(tags) AS t FROM i WHERE week_start IS NOT NULL),
+l AS (SELECT region_code, week_start, id, lower(trim(t, """ + WHITE_SPACE_SQL + r""")) AS tag FROM u WHERE t IS NOT NULL),
+w AS (SELECT region_code, week_start, tag, count(DISTINCT id) AS n FROM l WHERE tag <> '' GROUP BY region_code, week_start, tag),
+g AS (SELECT w.region_code, w.week_start, w.tag, w.n AS videos, coalesce(p.n, 0) AS previous_videos,
+        w.n * pv.n - coalesce(p.n, 0) * v.n AS more, v.n * pv.n AS whole
+      FROM w JOIN v USING (region_code, week_start)
+      JOIN v pv ON pv.region_code = w.region_code AND pv.week_start = w.week_start - 7
+      LEFT JOIN w p ON p.region_code = w.region_code AND p.week_start = w.week_start - 7 AND p.tag = w.tag),
+r AS (SELECT *, row_number() OVER (PARTITION BY region_code, week_start
+        ORDER BY more DESC, videos DESC, tag COLLATE "binary") AS position FROM g WHERE more > 0)
+SELECT region_code, week_start, CAST(position AS INTEGER) AS position, tag, videos, previous_videos, more / whole AS gain
+FROM r WHERE position <= 10"""
+
 TAG_COUNTS_DAILY_SQL = _W + r"""
 numbered AS (SELECT *, row_number() OVER () AS rid FROM silver WHERE tags IS NOT NULL),
 raw AS (SELECT rid, region_code, ingestion_date, video_id, unnest(tags) AS t FROM numbered),

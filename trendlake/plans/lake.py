@@ -53,6 +53,26 @@ class Lake:
     def bronze_lines(self) -> str:
         return f"{self.root}/bronze_lines"
 
+    @property
+    def recovered_items(self) -> str:
+        return f"{self.root}/bronze_recovered"
+
+    @property
+    def arrived_pages(self) -> str:
+        return f"{self.root}/arrivals/pages"
+
+    @property
+    def arrived_items(self) -> str:
+        return f"{self.root}/arrivals/bronze"
+
+    @property
+    def arrived_silver(self) -> str:
+        return f"{self.root}/arrivals/silver"
+
+    @property
+    def arrived_daily(self) -> str:
+        return f"{self.root}/arrivals/daily_category_performance"
+
     @property
     def landed_runs(self) -> str:
         return f"{self.root}/bronze_runs"

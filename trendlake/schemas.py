@@ -59,6 +59,13 @@ API_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# The same responses as they reach storage, in any order and more than once.
+PAGE_ARRIVALS = T.StructType([
+    *API_PAGES.fields[:3],
+    T.StructField("arrived_at", T.TimestampType()),
+    *API_PAGES.fields[3:],
+])
+
 CATEGORY_DOCS = T.StructType([
     T.StructField("region_code", T.StringType()),
     T.StructField("etag", T.StringType()),
@@ -88,7 +95,9 @@ DASHBOARD_SELECTIONS = T.StructType([
 
 INPUT_TABLES = {
     "trending_items": TRENDING_ITEMS,
+    "daily_items": TRENDING_ITEMS,
     "api_pages": API_PAGES,
+    "page_arrivals": PAGE_ARRIVALS,
     "category_docs": CATEGORY_DOCS,
     "bronze_listing": BRONZE_LISTING,
     "dashboard_selections": DASHBOARD_SELECTIONS,

@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
         if _OUT_OF_RANGE in str(err):
             raise OutOfRangeRows(f"rows outside {partition_col} {[str(d) for d in wanted[:5]]}") from err
         raise
-    present = sorted(seen.get.get("dates") or [])
+    present = sorted(_observed(seen, df, "dates"))
     if wanted is not None:
         empty = spark.createDataFrame([], df.drop(partition_col).schema)
         for d in wanted:
@@ -67,6 +68,44 @@ def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
     return present
 
 
+def _observed(seen: Observation, df: DataFrame, name: str) -> list:
+    """A set observed while ``df`` was written."""
+    try:
+        return seen.get.get(name) or []
+    except Py4JJavaError:
+        # A plan that turns out empty is optimised away, and its observation with it.
+        if df.isEmpty():
+            return []
+        raise
+
+
+def replace_region_days(df: DataFrame, path: str, days: Iterable[tuple[str, dt.date]]) -> None:
+    """Replace the named (region_code, ingestion_date) pairs in a Parquet table partitioned by both.
+
+    ``df`` must hold rows of these pairs only. A named pair without rows is emptied; others stay.
+    """
+    keys = ["region_code", "ingestion_date"]
+    seen = Observation(f"partitions-{uuid.uuid4().hex}")
+    (df.observe(seen, F.collect_set(F.concat_ws("/", *keys)).alias("days")).hint("rebalance", *keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+    present = set(_observed(seen, df, "days"))
+    gone = [(region, date) for region, date in days if f"{region}/{date}" not in present]
+    if not gone:
+        return
+    spark = df.sparkSession
+    stored = spark.read.schema(df.schema).parquet(path).where(F.col(keys[0]).isin([r for r, _ in gone]) & F.col(keys[1]).isin([d for _, d in gone]))
+    held = {(row[0], row[1]) for row in stored.select(*keys).distinct().collect()}
+    empty = spark.createDataFrame([], df.drop(*keys).schema)
+    for region, date in gone:
+        if (region, date) in held:
+            empty.write.mode("overwrite").parquet(f"{path}/region_code={_folder_name(region)}/ingestion_date={date}")
+
+
+def _folder_name(value: str) -> str:
+    """A partition value as Spark writes it into a folder name."""
+    return "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
+
+
 _OUT_OF_RANGE = "row outside the requested partitions: "
 
 

@@ -31,6 +31,14 @@ def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "api_pages")
 
 
+def daily_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "daily_items")
+
+
+def page_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "page_arrivals")
+
+
 def bronze_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_listing")
 
