@@ -238,6 +238,22 @@ def test_toxicity_held_out(spark):
     assert toxicity.without_toxic(docs, model).columns == docs.columns
 
 
+def test_votes_overrule_wrong_labels():
+    """Made-up votes: twelve voters of different accuracy, two of them copies of one; a tenth of the labels is wrong."""
+    rng = np.random.default_rng(4)
+    toxic = rng.random(4000) < 0.3
+    votes = np.stack([np.where(toxic, rng.random(4000) < hit, rng.random(4000) < false)
+                      for hit, false in zip(np.linspace(0.4, 0.9, 10), np.linspace(0.02, 0.2, 10))], axis=1)
+    votes = np.concatenate([votes, votes[:, :1], votes[:, :1]], axis=1).astype(float)
+    given = np.where(rng.random(4000) < 0.1, ~toxic, toxic).astype(int)
+    given[2000:] = -1
+    marked = np.concatenate([votes, np.ones((4000, 1))], axis=1)
+    found = toxicity.label_model(votes, given, marked.T @ marked, 0.3) > 0.5
+    wrong = (given >= 0) & (given != toxic)
+    assert wrong.sum() > 150 and (found[wrong] == toxic[wrong]).mean() > 0.9
+    assert (found[2000:] == toxic[2000:]).mean() > 0.95
+
+
 def test_toxicity_by_long_words(spark):
     rng = random.Random(12)
     # An insult made up for the test: every six letters of it stand in the harmless words too, only the whole does not.

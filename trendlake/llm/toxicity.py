@@ -2,10 +2,11 @@
 
 Voters are insults of a lexicon, typographic patterns, and subwords that mark labelled
 toxic documents, so that insults of any language count, short or long. The label model
-learns from which texts they mark how accurate each voter is, and from how often two of
-them agree over the whole corpus which are correlated, such as overlapping subwords; those
-share one vote. The model's posterior then labels a bounded sample of documents for a
-logistic regression, which is calibrated on given labels and scores every text.
+estimates how accurate each voter is, starting from the given labels, and from how often two
+of them agree over the whole corpus which are correlated, such as overlapping subwords; those
+share one vote. The votes alone then give each document of a bounded sample, labelled or
+not, its chance of being toxic, so a wrong label is outvoted. A logistic regression learns
+from these chances, is calibrated on given labels and scores every text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +44,14 @@ SUBWORD_VOTERS = 128
 VOTERS_EACH = 3
 FEATURES = 1024
 LEAST_ODDS = 8.0
-#: Given labels are held right so many times as often as wrong.
-LABEL_ODDS = 50.0
 LEAST_DOCS = 4
+#: Voters count as correlated above this correlation, beyond what toxicity explains.
+CORRELATED = 0.5
+#: What a document without a label counts beside a labelled one when voters are judged.
+UNLABELLED = 0.1
 TOXIC = 0.7
+#: Text handled at once, in bytes; its hashed subwords take some hundred times that.
+BLOCK_BYTES = 1 << 18
 
 
 @dataclass
@@ -66,12 +73,12 @@ class Model:
         return numbers
 
 
-def _subwords(low: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts' numbers and the hashed subwords in them, kind by kind and block by block."""
+def _subwords(low: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Kind by kind, the texts' numbers and the hashed subwords in them; very long texts give a kind in several blocks."""
     data, bounds = tx.joined(low)
     for kind, size in enumerate(GRAMS):
         for text, bucket in tx.gram_blocks(data, bounds, size, BITS):
-            yield text, bucket + (kind << BITS)
+            yield kind, text, bucket + (kind << BITS)
     words = tx.Words(low)
     text = np.repeat(np.arange(len(low)), np.diff(words.first))
     for kind, size in enumerate(BEGINNINGS, len(GRAMS)):
@@ -79,8 +86,8 @@ def _subwords(low: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         value = np.zeros(np.count_nonzero(longer), dtype=np.uint64)
         for k in range(size):
             value = value * np.uint64(257) + data[words.starts[longer] + k]
-        yield text[longer], (tx.mixed(value) >> np.uint64(64 - BITS)).astype(np.int64) + (kind << BITS)
-    yield text, (words.hashes >> np.uint64(64 - BITS)).astype(np.int64) + (KINDS - 1 << BITS)
+        yield kind, text[longer], (tx.mixed(value) >> np.uint64(64 - BITS)).astype(np.int64) + (kind << BITS)
+    yield KINDS - 1, text, (words.hashes >> np.uint64(64 - BITS)).astype(np.int64) + (KINDS - 1 << BITS)
 
 
 def _hits(texts: pa.Array, model: Model) -> np.ndarray:
@@ -92,7 +99,7 @@ def _hits(texts: pa.Array, model: Model) -> np.ndarray:
     for k, pattern in enumerate(PATTERNS, len(INSULTS)):
         pairs.append((np.flatnonzero(pc.match_substring_regex(pc.fill_null(texts, ""), pattern)), k))
     keys = [rows * model.features + k for rows, k in pairs]
-    for text, subword in _subwords(low):
+    for _, text, subword in _subwords(low):
         number = model.numbers[subword]
         held = number >= 0
         keys.append(np.unique(text[held] * model.features + number[held]))
@@ -103,12 +110,14 @@ def _subword_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """For each subword, in how many toxic and clean documents of the partition it stands."""
     counts = np.zeros((2, KINDS << BITS), dtype=np.int32)
     for batch in batches:
-        for first, last in tx.parts(batch["text"]):
+        for first, last in tx.parts(batch["text"], BLOCK_BYTES):
             part = batch.slice(first, last - first)
             toxic = np.array(part["toxic"])
-            keys = [np.unique(text * (KINDS << BITS) + subword) for text, subword in _subwords(tx.folded(part["text"]))]
-            text, subword = np.divmod(np.unique(np.concatenate(keys)), KINDS << BITS)
-            np.add.at(counts, (toxic[text], subword), 1)
+            # Two kinds share no subword, so only the blocks of one kind are merged before they are counted.
+            for _, blocks in groupby(_subwords(tx.folded(part["text"])), itemgetter(0)):
+                keys = [np.unique(text * (KINDS << BITS) + subword) for _, text, subword in blocks]
+                text, subword = np.divmod(np.unique(np.concatenate(keys)), KINDS << BITS)
+                np.add.at(counts, (toxic[text], subword), 1)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[1, seen], pa.int64()),
                                       pa.array(counts[0, seen], pa.int64())], ["subword", "toxic", "clean"])
@@ -132,7 +141,7 @@ def _agreement(batches: Iterator[pa.RecordBatch], model: Model, voters: np.ndarr
     """How many documents of the partition each pair of voters marks; the last row and column count all documents."""
     both = np.zeros((len(voters) + 1, len(voters) + 1), dtype=np.int64)
     for batch in batches:
-        for first, last in tx.parts(batch["text"]):
+        for first, last in tx.parts(batch["text"], BLOCK_BYTES):
             votes = np.zeros((last - first, model.features + 1), dtype=np.float32)
             votes[tuple(_hits(batch["text"].slice(first, last - first), model).T)] = 1
             votes[:, -1] = 1
@@ -144,7 +153,7 @@ def _agreement(batches: Iterator[pa.RecordBatch], model: Model, voters: np.ndarr
 
 def _features(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last in tx.parts(batch["text"]):
+        for first, last in tx.parts(batch["text"], BLOCK_BYTES):
             part = batch.slice(first, last - first)
             hits = _hits(part["text"], model)
             cuts = np.searchsorted(hits[:, 0], np.arange(len(part) + 1))
@@ -152,29 +161,31 @@ def _features(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Re
                 [part["toxic"], pa.array([hits[a:b, 1] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64()))], ["toxic", "features"])
 
 
-def label_model(votes: np.ndarray, given: np.ndarray, both: np.ndarray, prior: float, turns: int = 20) -> np.ndarray:
+def label_model(votes: np.ndarray, given: np.ndarray, both: np.ndarray, prior: float, turns: int = 10) -> np.ndarray:
     """The chance that each row of ``votes`` is toxic, by expectation maximisation.
 
-    A voter either marks a text or abstains; how much a mark says follows from how often
-    it falls on texts held toxic and on others. The labels ``given`` are one more voter, of known
-    accuracy, which never abstains. ``both`` counts, over the corpus, the texts
-    that two voters mark (the last row and column count all texts): voters that agree more
-    than the label explains are correlated, and those that mark the same text share one vote.
+    A voter marks a text or doesn't. What either says follows from how often the voter marks
+    texts held toxic and others: those with a label in ``given`` (1, 0, or -1 for none), and
+    to a lesser degree the others by their chance so far. The chances come from the votes alone.
+    ``both`` counts, over the corpus, the texts that two voters mark (the last row and column count
+    all texts): voters that agree much more than toxicity explains are correlated and share one vote.
     """
     total = max(both[-1, -1], 1)
     rate = both[-1, :-1] / total
     shared = both[:-1, :-1] / total - np.outer(rate, rate)
     spread = np.sqrt(np.outer(rate * (1 - rate), rate * (1 - rate)))
-    own = np.where(given == 1, 1, -1) * np.log(LABEL_ODDS)
-    chance = given.astype(float)
+    labelled = given >= 0
+    held, weight = given.astype(float), labelled.astype(float)
     for _ in range(turns):
-        hit = (chance @ votes + 0.1) / (chance.sum() + 1)
-        false = ((1 - chance) @ votes + 0.1) / ((1 - chance).sum() + 1)
+        toxic, clean = weight * held, weight * (1 - held)
+        hit = (toxic @ votes + 0.1) / (toxic.sum() + 1)
+        false = (clean @ votes + 0.1) / (clean.sum() + 1)
         explained = prior * (1 - prior) * np.outer(hit - false, hit - false)
-        correlated = shared - explained > 0.2 * spread
+        correlated = shared - explained > CORRELATED * spread
         np.fill_diagonal(correlated, True)
-        sharing = np.maximum(votes @ correlated, 1)
-        chance = _sigmoid(np.log(prior / (1 - prior)) + own + (votes / sharing) @ np.log(hit / false))
+        says = np.stack([np.log(hit / false), np.log((1 - hit) / (1 - false))]) / correlated.sum(axis=1)
+        chance = _sigmoid(np.log(prior / (1 - prior)) + votes @ says[0] + (1 - votes) @ says[1])
+        held, weight = np.where(labelled, given, chance), np.where(labelled, 1, UNLABELLED)
     return chance
 
 
@@ -199,16 +210,20 @@ def _fitted(x: np.ndarray, y: np.ndarray, penalty: float, turns: int = 300) -> n
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn to score texts. ``labels`` (doc_id, toxic) may cover some documents; ``docs`` are all that may be read."""
+    """Learn to score texts. ``labels`` (doc_id, toxic) may cover some documents; ``docs`` are all that may be read.
+
+    About ``sample`` documents at most are read of each label, and as many without one.
+    """
     texts = docs.where("text IS NOT NULL").select("doc_id", "text")
     given = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     # The sample is drawn on ids alone. It is bounded, so it goes to the texts and no text is shuffled to it.
-    chosen, counts = bounded_sample(given.join(texts.select("doc_id"), "doc_id", "left_semi"), "toxic", sample)
+    known = texts.select("doc_id").join(given, "doc_id", "left").select("doc_id", F.coalesce("toxic", F.lit(-1)).alias("toxic"))
+    chosen, counts = bounded_sample(known, "toxic", sample)
     chosen = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
     model = Model()
     toxic, clean = (max(min(counts.get(k, 0), sample), 1) for k in (1, 0))
     odds = F.log((F.col("toxic") + 0.1) / toxic) - F.log((F.col("clean") + 0.1) / clean)
-    marks = (chosen.repartition(8).mapInArrow(_subword_counts, "subword long, toxic long, clean long")
+    marks = (chosen.where("toxic >= 0").repartition(8).mapInArrow(_subword_counts, "subword long, toxic long, clean long")
              .groupBy("subword").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
              .where(F.col("toxic") >= LEAST_DOCS).withColumn("odds", odds).where(F.col("odds") > float(np.log(LEAST_ODDS)))
              .orderBy(F.desc(F.col("toxic") * F.col("odds")), "subword").limit(FEATURES).collect())
@@ -220,19 +235,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     x[:, -1] = 1
     for i, held in enumerate(rows["features"].to_numpy()):
         x[i, held.astype(np.int64)] = 1
-    truth = np.array(rows["toxic"], dtype=np.float64)
+    truth = np.array(rows["toxic"], dtype=np.int64)
     subwords = _picked(x[truth == 1, own:-1].astype(int), SUBWORD_VOTERS)
     voters = np.array([*range(own), *(own + k for k in subwords)])
     pairs = (docs.select("text").mapInArrow(partial(_agreement, model=model, voters=voters), "a int, b int, n long")
              .groupBy("a", "b").agg(F.sum("n").alias("n")).toArrow())
     both = np.zeros((len(voters) + 1, len(voters) + 1))
     both[pairs["a"].to_numpy(), pairs["b"].to_numpy()] = pairs["n"].to_numpy()
-    prior = min(max((counts.get(1, 0) + 1) / (sum(counts.values()) + 2), 0.01), 0.5)
+    prior = min(max((counts.get(1, 0) + 1) / (counts.get(0, 0) + counts.get(1, 0) + 2), 0.01), 0.5)
     posterior = label_model(x[:, voters], truth, both, prior)
     fitted = _fitted(x, posterior, 1e-4)
-    if len(set(truth)) == 2:
-        score = x @ fitted
-        scale, shift = _fitted(np.stack([score, np.ones(len(score))], axis=1), truth, 1e-4, 2000)
+    labelled = truth >= 0
+    if len(set(truth[labelled])) == 2:
+        score = (x @ fitted)[labelled]
+        scale, shift = _fitted(np.stack([score, np.ones(len(score))], axis=1), truth[labelled], 1e-4, 2000)
         fitted = fitted * scale
         fitted[-1] += shift
     model.weights, model.bias = fitted[:-1], float(fitted[-1])
@@ -246,14 +262,14 @@ def _toxicity(texts: pa.Array, model: Model) -> np.ndarray:
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last in tx.parts(batch["text"]):
+        for first, last in tx.parts(batch["text"], BLOCK_BYTES):
             part = batch.slice(first, last - first)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(_toxicity(part["text"], model))], ["doc_id", "toxicity"])
 
 
 def _clean(batches: Iterator[pa.RecordBatch], model: Model, most: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last in tx.parts(batch["text"]):
+        for first, last in tx.parts(batch["text"], BLOCK_BYTES):
             part = batch.slice(first, last - first)
             yield part.filter(pa.array(_toxicity(part["text"], model) < most))
 
