@@ -85,3 +85,13 @@ def test_table_job(spark, files, small_dir):
 def test_no_documents(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.summary(token_alignment.aligned_and_stored(docs, *files)).collect() == []
+
+
+def test_both_libraries_give_the_same_tokens(files):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(files[0])
+    tokenizer.encode_special_tokens = True
+    texts = [f" {text}" for _, text in TEXTS if text]
+    assert token_alignment.byte_level(files[0])[0](texts) == [
+        found.ids for found in tokenizer.encode_batch(texts, add_special_tokens=False)]

@@ -13,6 +13,7 @@ of the other's, so the number of different linked pairs is bounded by the vocabu
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import cache, partial
@@ -29,7 +30,11 @@ from trendlake.llm.tables import stored
 
 #: Text handed to the tokenizers at once, in bytes; they need many times that in memory.
 BLOCK_BYTES = 1 << 18
-ALIGNED = "first array<int>, second array<int>, first_sizes array<int>, second_sizes array<int>"
+ALIGNED = "first array<int>, second array<int>, first_ends array<boolean>, second_ends array<boolean>"
+#: How byte-level tokenizers cut a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Settings of a tokenizer file that cuts texts by PATTERN and changes nothing else.
+PLAIN_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 
 
 def _byte_letters() -> dict[str, int]:
@@ -41,13 +46,31 @@ def _byte_letters() -> dict[str, int]:
 
 @cache
 def byte_level(path: str):
-    """Encoder of a byte-level tokenizer file, and the bytes of each of its tokens."""
+    """Encoder of a byte-level tokenizer file, and the bytes of each of its tokens.
+
+    Where tokens are numbered in the order of their merges, as is usual, a faster library reads the same vocabulary.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    with open(path, encoding="utf-8") as file:
+        held = json.load(file)
+    model, letters = held["model"], _byte_letters()
+    special = {token["content"]: token["id"] for token in held["added_tokens"]}
+    vocabulary = model["vocab"] | special
+    pieces = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        pieces[number] = token.encode() if token in special else bytes(letters[c] for c in token)
+    merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    plain = held["normalizer"] is None and held["pre_tokenizer"] == PLAIN_BYTES
+    if plain and all(a < b for a, b in zip(merged, merged[1:])):
+        from tiktoken import Encoding
+
+        ranks = {pieces[number]: number for token, number in vocabulary.items() if token not in special}
+        encoding = Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [encoding.encode_ordinary(text) for text in texts], pieces
     from tokenizers import Tokenizer
 
-    tokenizer, letters = Tokenizer.from_file(path), _byte_letters()
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    pieces = [bytes(letters[c] for c in tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]
     return lambda texts: [found.ids for found in tokenizer.encode_batch(texts, add_special_tokens=False)], pieces
 
 
@@ -80,7 +103,7 @@ def grouped(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
 def _flat(tokens: list, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,21 +127,19 @@ def _aligned(batches: Iterator[pa.RecordBatch], first_path: str, second_path: st
                 if b"".join([bytes_a[t] for t in a[i]]) != whole or b"".join([bytes_b[t] for t in b[i]]) != whole:
                     a[i], b[i] = [], []
             (a_ids, a_ends, a_sizes), (b_ids, b_ends, b_sizes) = _flat(a, lengths_a), _flat(b, lengths_b)
-            a_group, b_group = grouped(a_ends, b_ends)
-            a_counts, b_counts = np.bincount(a_group), np.bincount(b_group)
             # Both sequences end with the text, so no group reaches into the next one.
-            of_text = np.repeat(np.arange(len(part)), a_sizes)
-            groups = np.bincount(of_text[np.flatnonzero(np.diff(a_group, prepend=-1))], minlength=len(part))
+            marks = [np.diff(group, append=-1) != 0 for group in grouped(a_ends, b_ends)]
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], _lists(a_ids, a_sizes), _lists(b_ids, b_sizes), _lists(a_counts, groups), _lists(b_counts, groups)],
-                [*part.schema.names[:-1], "first", "second", "first_sizes", "second_sizes"])
+                [*part.columns[:-1], _lists(a_ids.astype(np.int32), a_sizes), _lists(b_ids.astype(np.int32), b_sizes),
+                 _lists(marks[0], a_sizes), _lists(marks[1], b_sizes)],
+                [*part.schema.names[:-1], "first", "second", "first_ends", "second_ends"])
 
 
 def aligned(docs: DataFrame, first_path: str, second_path: str, key: str = "doc_id") -> DataFrame:
     """Tokens of every text by a byte-level tokenizer file and a sentence-piece model, in groups of the same bytes.
 
-    ``first`` and ``second`` are the token ids. Group i takes the next ``first_sizes[i]`` ids
-    of ``first`` and the next ``second_sizes[i]`` of ``second``. Special tokens' names inside texts are plain text.
+    ``first`` and ``second`` are the token ids; ``first_ends`` and ``second_ends`` say of each whether its group
+    ends with it. Special tokens' names inside texts are plain text.
 
     Both tokenizers read the text after one space. A text that is null or empty, or that a tokenizer
     does not give back byte for byte, has no tokens. Repeated rows each get a row; an empty table gives none.
@@ -140,8 +161,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _last(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """The last token of every group, all texts end to end."""
-    ids, sizes = batch[name].flatten().to_numpy(), batch[f"{name}_sizes"].flatten().to_numpy()
-    return ids[np.cumsum(sizes) - 1].astype(np.int64)
+    return batch[name].flatten().filter(batch[f"{name}_ends"].flatten()).to_numpy().astype(np.int64)
 
 
 def _pairs(batch: pa.RecordBatch) -> np.ndarray:
@@ -162,10 +182,11 @@ def link_counts(alignment: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found["pair"].to_numpy(), found["links"].to_numpy()
 
 
-def _joined(ids: pa.Array, sizes: pa.Array) -> pa.Array:
+def _joined(batch: pa.RecordBatch, name: str) -> pa.Array:
     """Each group's token ids as text, with commas."""
-    bounds = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.cast(pa.string())), ",")
+    ends = np.flatnonzero(batch[f"{name}_ends"].flatten()) + 1
+    bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, batch[name].flatten().cast(pa.string())), ",")
 
 
 def _summed(batches: Iterator[pa.RecordBatch], pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -174,12 +195,12 @@ def _summed(batches: Iterator[pa.RecordBatch], pairs: np.ndarray, counts: np.nda
     np.maximum.at(highest, token, counts)
     for part in _blocks(batches):
         at = np.searchsorted(pairs, _pairs(part))
-        groups = pc.list_value_length(part["first_sizes"]).to_numpy()
-        bounds = np.concatenate([[0], np.cumsum(groups)])
+        tokens = np.concatenate([[0], np.cumsum(pc.list_value_length(part["first"]))])
+        bounds = np.concatenate([[0], np.cumsum(part["first_ends"].flatten())])[tokens]
+        groups = np.diff(bounds)
         sums = np.concatenate([[0], np.cumsum(counts[at])])
         best = np.concatenate([[0], np.cumsum(counts[at] == highest[token[at]])])
-        texts = pc.binary_join_element_wise(*[_joined(part[name].flatten(), part[f"{name}_sizes"].flatten())
-                                              for name in ("first", "second")], "|")
+        texts = pc.binary_join_element_wise(_joined(part, "first"), _joined(part, "second"), "|")
         spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), texts), ";").to_pylist()
         numbers = [pc.list_value_length(part["first"]), pc.list_value_length(part["second"]), groups, groups,
                    best[bounds[1:]] - best[bounds[:-1]], sums[bounds[1:]] - sums[bounds[:-1]]]
