@@ -204,6 +204,28 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].text is None and got[4].text == "no 12" and got[4].replaced == []
 
 
+def test_pseudonyms_of_one_phone_number_in_every_notation(spark):
+    # A phone number, a time stamp, a book number and a card number with a wrong check digit, made up for the test.
+    notations = ["+442071838750", "+44 20 7183 8750", "+44 (0)20 7183-8750", "+44.20.71.83.87.50"]
+    others = ["1718000000000", "9783161484100", "4111 1111 1111 1112"]
+    rows = [(i, f"call {x} now", "s") for i, x in enumerate([*notations, *others])]
+    found = pseudonyms.pseudonymised(spark.createDataFrame(rows, DOCS), "k").orderBy("doc_id").collect()
+    assert [r.replaced for r in found] == [["phone"]] * 4 + [[]] * 3
+    got = [r.text for r in found]
+    assert got[4:] == [text for _, text, _ in rows[4:]]
+    digits = {re.sub(r"\D", "", text.replace("(0)", "")) for text in got[:4]}
+    assert len(digits) == 1 and digits != {"442071838750"} and all(text.startswith("call +44") for text in got[:4])
+
+
+def test_pseudonyms_in_endless_words(spark):
+    # Made-up texts that look like the beginning of a mail address or a number without ever ending.
+    endless = ["a@" + "b." * 100_000, "x" * 1_000_000, "a." * 100_000, "1 " * 100_000, "+1" * 100_000, "a@" * 100_000, "f" * 1_000_000,
+               "a@" + "b" * 1_000_000, "1.2.3." * 50_000]
+    rows = [(i, text + " Ann@mail.example", "s") for i, text in enumerate(endless)]
+    got = pseudonyms.pseudonymised(spark.createDataFrame(rows, DOCS), "k").orderBy("doc_id").collect()
+    assert all(re.search(r" user-\w+@mail.invalid$", r.text) and not r.text.count("Ann@") for r in got)
+
+
 def test_permutation_is_one_to_one(spark):
     both = pseudonyms.permuted(F.floor(F.col("id") / 40), F.col("id") % 40, F.lit(25), F.lit(40), "k", "t")
     got = spark.range(1000).select((both["a"] * 40 + both["b"]).alias("x")).collect()

@@ -1,8 +1,9 @@
 """Replace personal data by pseudonyms of the same format, with built-in functions only.
 
 Numbers and dates are permuted inside their own format by a keyed Feistel network: a
-card number stays a number of that length that passes or fails its check digit as before,
-a phone number keeps its punctuation, an address its four parts, a date stays a date. The
+card number stays a number of that length that passes its check digit, a phone number
+keeps its country code and punctuation, an address its four parts, a date stays a date.
+Only valid ones are replaced: time stamps, book numbers and other long numbers stay. The
 same value gets the same pseudonym in every document, different values get different ones,
 and without the key the step can't be undone. Mail addresses and long hexadecimal keys,
 which have no such domain, get a keyed digest in their place.
@@ -16,11 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}"
+# Every run of characters is tried once and no group repeats without bound, so that no text, however odd, takes long
+# or exhausts the stack. Host names have up to 127 labels of up to 63 characters.
+EMAIL = (r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@"
+         r"[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){0,125}\.[A-Za-z]{2,63}")
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d\-/.])(?:(?:19|20)\d\d-(?:0\d|1[0-2])-(?:[0-2]\d|3[01])|(?:[0-2]\d|3[01])\.(?:0\d|1[0-2])\.(?:19|20)\d\d)(?![\d]|[\-/.]\d)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .\-]?\(?\d{1,4}\)?(?:(?:[ .\-]?\d{2}){4}|[ .\-]?\d{3,4}[ .\-]?\d{3,4})(?!\d)"
-CARD = r"(?<![\w])\d(?:[ \-]?\d){12,18}(?![\w])"
+PHONE = r"(?<![\w+])\+[1-9](?:[ .\-]?\(?\d\)?){8,14}(?!\d)"
+#: Country codes of phone numbers: one, two or three digits. A zero in brackets after them is only dialled inside the country.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d[ .\-]?\d[ .\-]?\d)(?:[ .\-]?\(0\))?"
+CARD = r"(?<![\w])[2-6](?:[ \-]?\d){12,18}(?![\w])"
 KEY = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 PATTERN = "|".join((EMAIL, IP, DATE, PHONE, CARD, KEY))
 FIRST_DAY = dt.date(1900, 1, 1)
@@ -78,16 +84,13 @@ def _card(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
 
-    def whole(new: Column) -> Column:
-        # The check digit is as far from the right one as it was.
-        return F.concat(new, F.pmod(F.right(digits, F.lit(1)).cast("int") - luhn_digit(body) + luhn_digit(new), F.lit(10)).cast("string"))
-
-    return _refilled(found, F.transform(F.array(permuted_digits(body, key, "card")), whole)[0])
+    moved = F.transform(F.array(permuted_digits(body, key, "card")), lambda new: F.concat(new, luhn_digit(new).cast("string")))[0]
+    return F.when(luhn_digit(body).cast("string") == F.right(digits, F.lit(1)), _refilled(found, moved)).otherwise(found)
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(found, r"^\+\d{1,3}?(?=[ .\-(]|\d{9,}$)", 0)
+    """The country code stays, so one number has one pseudonym however it is written."""
+    code = F.regexp_extract(found, COUNTRY, 0)
     rest = F.substr(found, F.length(code) + 1)
     return F.concat(code, _refilled(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
 
@@ -139,9 +142,11 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
     marked = docs.drop("replaced").withColumn("__found", F.when(F.col("text").rlike("[0-9@]"), found).otherwise(F.array().cast("array<string>")))
+    marked = marked.withColumn("__names", F.transform("__found", lambda x: pseudonym(x, key)))
+    changed = F.filter(F.arrays_zip("__found", "__names"), lambda x: x["__found"] != x["__names"])
     between = F.split("text", PATTERN, -1)
-    new = F.array_join(F.zip_with(between, F.transform("__found", lambda x: pseudonym(x, key)),
+    new = F.array_join(F.zip_with(between, "__names",
                                   lambda gap, name: F.concat(gap, F.coalesce(name, F.lit("")))), "")
-    return (marked.withColumn("replaced", F.coalesce(F.transform("__found", kind_of), F.array().cast("array<string>")))
+    return (marked.withColumn("replaced", F.coalesce(F.transform(changed, lambda x: kind_of(x["__found"])), F.array().cast("array<string>")))
             .withColumn("text", F.when(F.size("__found") > 0, new).otherwise(F.col("text")))
             .select(*[c for c in docs.columns if c != "replaced"], "replaced"))
