@@ -71,7 +71,7 @@ def _plain(rows, files):
 
 def test_groups_equal_the_plain_walk(spark, files):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string").repartition(2)
-    got = token_alignment.summary(token_alignment.aligned_and_stored(docs, *files))
+    got = token_alignment.summary(docs, *files)
     rows = sorted([tuple(r) for r in got.collect()], key=repr)
     assert rows == _plain(TEXTS, files)
     assert {r[0]: r[1] for r in rows}[8] == 0
@@ -82,9 +82,17 @@ def test_table_job(spark, files, small_dir):
     assert sorted([tuple(r) for r in queries.align_tokenizers(spark, small_dir).collect()], key=repr) == _plain(rows, files)
 
 
+def test_tokens_in_groups(spark, files):
+    docs = spark.createDataFrame([(1, "The quick fox"), (2, None)], "doc_id long, text string")
+    whole, none = token_alignment.aligned(docs, *files).orderBy("doc_id").collect()
+    assert [len(whole.first), len(whole.second)] == [len(whole.first_ends), len(whole.second_ends)]
+    assert sum(whole.first_ends) == sum(whole.second_ends) > 0 and whole.first_ends[-1] and whole.second_ends[-1]
+    assert none.first == none.second == []
+
+
 def test_no_documents(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert token_alignment.summary(token_alignment.aligned_and_stored(docs, *files)).collect() == []
+    assert token_alignment.summary(docs, *files).collect() == []
 
 
 def test_both_libraries_give_the_same_tokens(files):

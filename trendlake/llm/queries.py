@@ -90,8 +90,7 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | None
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = _table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return token_alignment.summary(token_alignment.aligned_and_stored(
-        docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")))
+    return token_alignment.summary(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

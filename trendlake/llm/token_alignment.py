@@ -149,14 +149,17 @@ def aligned(docs: DataFrame, first_path: str, second_path: str, key: str = "doc_
                                                f"`{key}` {kind}, {ALIGNED}")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Aligned texts in blocks of about BLOCK_BYTES tokens, whole texts only."""
-    for batch in batches:
-        tokens = np.cumsum(pc.list_value_length(batch["first"]).to_numpy())
-        cuts = np.flatnonzero(np.diff(tokens // BLOCK_BYTES, prepend=0))
-        for begin, end in zip([0, *cuts], [*cuts, len(batch)]):
-            if begin < end:
-                yield batch.slice(begin, end - begin)
+@cache
+def linkable(first_path: str, second_path: str) -> np.ndarray:
+    """All pairs of tokens that can end together, in order, as one number each: the second token above, the first below."""
+    sides = [pieces for _, pieces in (byte_level(first_path), sentence_pieces(second_path))]
+    numbers: list[dict[bytes, list[int]]] = [{}, {}]
+    for pieces, held in zip(sides, numbers):
+        for number, piece in enumerate(pieces):
+            held.setdefault(piece, []).append(number)
+    pairs = {second << 32 | first for first, piece in enumerate(sides[0]) for k in range(len(piece)) for second in numbers[1].get(piece[k:], ())}
+    pairs |= {second << 32 | first for second, piece in enumerate(sides[1]) for k in range(len(piece)) for first in numbers[0].get(piece[k:], ())}
+    return np.array(sorted(pairs), dtype=np.int64)
 
 
 def _last(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -164,24 +167,6 @@ def _last(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch[name].flatten().filter(batch[f"{name}_ends"].flatten()).to_numpy().astype(np.int64)
 
 
-def _pairs(batch: pa.RecordBatch) -> np.ndarray:
-    """The links of a batch as one number each: the second token above, the first below."""
-    return (_last(batch, "second") << 32) + _last(batch, "first")
-
-
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _blocks(batches):
-        pairs, counts = np.unique(_pairs(batch), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(counts, pa.int64())], ["pair", "links"])
-
-
-def link_counts(alignment: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All different linked pairs in order, and how many links of the corpus hold each."""
-    found = (alignment.mapInArrow(_pair_counts, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
-             .toArrow().sort_by("pair"))
-    return found["pair"].to_numpy(), found["links"].to_numpy()
-
-
 def _joined(batch: pa.RecordBatch, name: str) -> pa.Array:
     """Each group's token ids as text, with commas."""
     ends = np.flatnonzero(batch[f"{name}_ends"].flatten()) + 1
@@ -189,42 +174,60 @@ def _joined(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(bounds, batch[name].flatten().cast(pa.string())), ",")
 
 
-def _summed(batches: Iterator[pa.RecordBatch], pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    token = pairs >> 32
-    highest = np.zeros(int(token.max(initial=0)) + 1, dtype=np.int64)
-    np.maximum.at(highest, token, counts)
-    for part in _blocks(batches):
-        at = np.searchsorted(pairs, _pairs(part))
+def _digested(batches: Iterator[pa.RecordBatch], first_path: str, second_path: str) -> Iterator[pa.RecordBatch]:
+    """Each text's numbers, the digest of its groups, and its links by their place in ``linkable``."""
+    pairs = linkable(first_path, second_path)
+    for part in _aligned(batches, first_path, second_path):
         tokens = np.concatenate([[0], np.cumsum(pc.list_value_length(part["first"]))])
         bounds = np.concatenate([[0], np.cumsum(part["first_ends"].flatten())])[tokens]
-        groups = np.diff(bounds)
-        sums = np.concatenate([[0], np.cumsum(counts[at])])
-        best = np.concatenate([[0], np.cumsum(counts[at] == highest[token[at]])])
         texts = pc.binary_join_element_wise(_joined(part, "first"), _joined(part, "second"), "|")
         spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), texts), ";").to_pylist()
-        numbers = [pc.list_value_length(part["first"]), pc.list_value_length(part["second"]), groups, groups,
-                   best[bounds[1:]] - best[bounds[:-1]], sums[bounds[1:]] - sums[bounds[:-1]]]
+        links = np.searchsorted(pairs, (_last(part, "second") << 32) + _last(part, "first")).astype(np.int32)
+        numbers = [pc.list_value_length(part["first"]), pc.list_value_length(part["second"]), np.diff(bounds)]
         yield pa.RecordBatch.from_arrays(
             [part.column(0), *[pa.array(n).cast(pa.int64()) for n in numbers],
-             pa.array([sha256(text.encode()).hexdigest() if text else "" for text in spelled])],
-            [part.schema.names[0], "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+             pa.array([sha256(text.encode()).hexdigest() if text else "" for text in spelled]), _lists(links, np.diff(bounds))],
+            [part.schema.names[0], "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
 
-def summary(alignment: DataFrame) -> DataFrame:
-    """One row per aligned text: tokens, groups and links, how well its links are confirmed, and a digest of its groups.
+def _counted(batches: Iterator[pa.RecordBatch], pairs: int) -> Iterator[pa.RecordBatch]:
+    """How many links of the partition hold each pair."""
+    counts = np.zeros(pairs, dtype=np.int64)
+    for batch in batches:
+        counts += np.bincount(batch["links"].flatten(), minlength=pairs)
+    held = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(counts[held])], ["pair", "held"])
+
+
+def _rated(batches: Iterator[pa.RecordBatch], counts: np.ndarray, best: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each text's row with its links replaced by how common they are."""
+    for batch in batches:
+        links = batch["links"].flatten().to_numpy()
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["links"]))])
+        sums = [np.concatenate([[0], np.cumsum(rate[links], dtype=np.int64)])[bounds] for rate in (best, counts)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array(np.diff(total)) for total in sums]],
+                                         [*batch.schema.names[:-1], "n_best", "count_sum"])
+
+
+def summary(docs: DataFrame, first_path: str, second_path: str, key: str = "doc_id") -> DataFrame:
+    """One row per text: its tokens, groups and links, how common its links are, and a digest of its groups.
 
     ``n_best`` counts the links whose pair is the second token's most frequent in the corpus, ties
     included; ``count_sum`` adds up how often the corpus holds the pairs of its links. The digest
     is of ``a1,a2|b1;a3|b2,b3``: groups in order, each with the ids of both sides; it is empty without tokens.
-    ``alignment`` is read twice, so it should be a stored table.
+    Texts without tokens, repeated rows and empty tables are as in ``aligned``.
     """
-    pairs, counts = link_counts(alignment)
-    key = alignment.schema.fields[0]
-    return alignment.mapInArrow(partial(_summed, pairs=pairs, counts=counts),
-                                f"`{key.name}` {key.dataType.simpleString()}, n_a long, n_b long, n_groups long, n_links long, "
-                                "n_best long, count_sum long, groups_sha256 string")
-
-
-def aligned_and_stored(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
-    """``aligned`` as a table in the shared folder, since tokenizing costs far more than reading it back."""
-    return stored(aligned(docs, first_path, second_path), "token-alignment")
+    kind = docs.schema[key].dataType.simpleString()
+    row = f"`{key}` {kind}, n_a long, n_b long, n_groups long, groups_sha256 string"
+    # Tokenizing costs far more than reading its result back, which is needed twice.
+    held = stored(docs.select(key, "text").mapInArrow(partial(_digested, first_path=first_path, second_path=second_path),
+                                                      f"{row}, links array<int>"), "token-links")
+    pairs = linkable(first_path, second_path)
+    found = (held.select("links").mapInArrow(partial(_counted, pairs=len(pairs)), "pair int, held long")
+             .groupBy("pair").agg(F.sum("held").alias("held")).toArrow())
+    counts = np.zeros(len(pairs), dtype=np.int64)
+    counts[found["pair"].to_numpy()] = found["held"].to_numpy()
+    highest = np.zeros(int((pairs >> 32).max(initial=0)) + 1, dtype=np.int64)
+    np.maximum.at(highest, pairs >> 32, counts)
+    rated = held.mapInArrow(partial(_rated, counts=counts, best=counts == highest[pairs >> 32]), f"{row}, n_best long, count_sum long")
+    return rated.select(key, "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
