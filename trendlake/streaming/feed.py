@@ -5,9 +5,10 @@ query's checkpoint, so a restarted query resumes where it stopped.
 
 * ``start_silver``: bronze items to silver through the exactly-once file sink,
   appended partitioned by ingestion date; late files simply join their own date.
-* ``start_daily_totals`` and ``start_channel_totals``: stateful aggregations in update
-  mode whose changed groups go to an upsert log. Daily state is dropped once the
-  watermark passes a date by the allowed lateness.
+* ``start_daily_totals``: each batch's sums, logged by date and added up on reading, so
+  late files count whenever they come.
+* ``start_channel_totals``: a stateful aggregation in update mode whose changed groups go
+  to an upsert log.
 * ``start_most_liked``: each batch's best entry per region and day is merged with the
   stored best under the same total order, so a better entry replaces the day's row;
   its log is partitioned by date, so a batch reads only the dates it touched.
