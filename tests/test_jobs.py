@@ -2,6 +2,7 @@
 partition replacement and incremental merges behave as the daily pipeline needs."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,8 +95,8 @@ def test_channel_merge_is_idempotent_and_order_free(spark, small_dir):
     rows = silver(spark, small_dir, extra=())
     dates = sorted(r[0] for r in rows.select("ingestion_date").distinct().collect())
     lake = fresh_lake(spark, "test-merge")
-    state.merge_channel_dates(rows, lake, dates[len(dates) // 2:])
-    state.merge_channel_dates(rows, lake, dates[: len(dates) // 2])
+    for date in dates[len(dates) // 2:] + dates[: len(dates) // 2]:
+        state.merge_channel_dates(rows, lake, [date])
     totals = state.merge_channel_dates(rows, lake, dates[:3])
     want = gold.channel_performance(rows)
     assert sorted(rows_of_spark(totals), key=repr) == sorted(rows_of_spark(want.select(*totals.columns)), key=repr)
@@ -109,10 +110,10 @@ def test_video_state_older_never_overwrites(spark, small_dir):
     lake = fresh_lake(spark, "test-state")
     late_half = rows.where(F.col("ingestion_date") >= dates[len(dates) // 2])
     early_half = rows.where(F.col("ingestion_date") < dates[len(dates) // 2])
-    state.upsert_video_state(late_half, lake, 0)
-    state.upsert_video_state(early_half, lake, 1)
-    inc = state.upsert_video_state(early_half, lake, 2)
-    full = state.upsert_video_state(rows, fresh_lake(spark, "test-state-full"), 0)
+    state.upsert_video_state(late_half, lake)
+    state.upsert_video_state(early_half, lake)
+    inc = state.upsert_video_state(early_half, lake)
+    full = state.upsert_video_state(rows, fresh_lake(spark, "test-state-full"))
     view = state_ops.video_state_view
     assert sorted(rows_of_spark(view(inc)), key=repr) == sorted(rows_of_spark(view(full)), key=repr)
 
@@ -125,9 +126,9 @@ def test_title_history_merges_days_in_any_order(spark, small_dir):
     lake = fresh_lake(spark, "test-titles")
     cut = dates[len(dates) // 2]
     # Later days first, then the earlier ones arrive late, then a rerun of one of them.
-    state.merge_title_days(spark, lake, rows.where(F.col("ingestion_date") >= cut), 0)
-    state.merge_title_days(spark, lake, rows.where(F.col("ingestion_date") < cut), 1)
-    merged = state.merge_title_days(spark, lake, rows.where(F.col("ingestion_date") == dates[0]), 2)
+    state.merge_title_days(rows.where(F.col("ingestion_date") >= cut), lake)
+    state.merge_title_days(rows.where(F.col("ingestion_date") < cut), lake)
+    merged = state.merge_title_days(rows.where(F.col("ingestion_date") == dates[0]), lake)
     full = trends.title_versions(rows)
     assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(full.select(*merged.columns)), key=repr)
 
@@ -140,8 +141,8 @@ def test_title_history_handles_a_late_title_inside_a_version(spark):
     late = [("PL", dt.date(2025, 6, 2), "v", "B", "050000")]
     schema = "region_code string, ingestion_date date, video_id string, video_title string, snapshot_time string"
     lake = fresh_lake(spark, "test-titles-late")
-    state.merge_title_days(spark, lake, spark.createDataFrame(base, schema), 0)
-    merged = state.merge_title_days(spark, lake, spark.createDataFrame(late, schema), 1)
+    state.merge_title_days(spark.createDataFrame(base, schema), lake)
+    merged = state.merge_title_days(spark.createDataFrame(late, schema), lake)
     want = trends.title_versions(spark.createDataFrame(base + late, schema))
     assert [r.video_title for r in merged.orderBy("version").collect()] == ["A", "B", "A"]
     assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(want.select(*merged.columns)), key=repr)
@@ -165,8 +166,48 @@ def test_title_history_rerun_of_a_shrunk_day(spark):
     day2 = [("PL", dt.date(2025, 6, 2), "v", "B", "050000"), ("PL", dt.date(2025, 6, 2), "w", "C", "050000")]
     day2_again = [("PL", dt.date(2025, 6, 2), "w", "C", "050000")]
     lake = fresh_lake(spark, "test-titles-shrunk")
-    state.merge_title_days(spark, lake, spark.createDataFrame(day1, schema), 0)
-    state.merge_title_days(spark, lake, spark.createDataFrame(day2, schema), 1)
-    merged = state.merge_title_days(spark, lake, spark.createDataFrame(day2_again, schema), 2)
+    state.merge_title_days(spark.createDataFrame(day1, schema), lake)
+    state.merge_title_days(spark.createDataFrame(day2, schema), lake)
+    merged = state.merge_title_days(spark.createDataFrame(day2_again, schema), lake)
     want = trends.title_versions(spark.createDataFrame(day1 + day2_again, schema))
     assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(want.select(*merged.columns)), key=repr)
+
+
+def _files(path):
+    """The data files of each part of a stored table."""
+    root = pathlib.Path(path.removeprefix("file:"))
+    return {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in root.glob("part=*")}
+
+
+def test_merges_leave_untouched_parts_alone(spark):
+    # Made-up rows: twenty videos of twenty channels on day 1, one of them again on day 2.
+    schema = ("region_code string, ingestion_date date, snapshot_time string, video_id string, video_title string, "
+              "channel_title string, view_count long, like_count long, comment_count long")
+    row = lambda day, n, title: ("PL", dt.date(2025, 6, day), "050000", f"v{n}", title, f"c{n}", 10 * day, None, 1)
+    day1 = spark.createDataFrame([row(1, n, "A") for n in range(20)], schema)
+    day2 = spark.createDataFrame([row(2, 7, "B")], schema)
+    lake = fresh_lake(spark, "test-parts", state_parts=5)
+    roots = [lake.video_state, lake.title_history, lake.title_observations, lake.channel_totals]
+    before = None
+    for rows, date in [(day1, dt.date(2025, 6, 1)), (day2, dt.date(2025, 6, 2))]:
+        state.upsert_video_state(rows, lake)
+        state.merge_title_days(rows, lake)
+        totals = state.merge_channel_dates(rows, lake, [date])
+        before, after = before or [_files(r) for r in roots], [_files(r) for r in roots]
+    for old, new in zip(before, after):
+        assert len(old) > 1 and sum(old[p] != new[p] for p in old) == 1
+    assert {r.channel_title: r.total_views for r in totals.collect()} == {f"c{n}": 30 if n == 7 else 10 for n in range(20)}
+
+
+def test_channel_merge_of_a_shrunk_date(spark):
+    # Made-up rows: channel b vanishes when day 2 is processed again; a channel without counts has no sums.
+    schema = "ingestion_date date, channel_title string, video_id string, view_count long, like_count long"
+    first, second = dt.date(2025, 5, 31), dt.date(2025, 6, 1)
+    rows = [(first, "a", "v", 1, None), (second, "a", "v", 2, None), (second, "b", "w", 5, 5), (second, None, None, None, None)]
+    lake = fresh_lake(spark, "test-shrunk", state_parts=3)
+    full = spark.createDataFrame(rows, schema)
+    for date in (second, first):
+        totals = state.merge_channel_dates(full, lake, [date])
+    assert set(map(tuple, totals.collect())) == {("a", 2, 3, None), ("b", 1, 5, 5), (None, 0, None, None)}
+    totals = state.merge_channel_dates(full.where("channel_title = 'a'"), lake, [second])
+    assert set(map(tuple, totals.collect())) == {("a", 2, 3, None)}

@@ -4,13 +4,14 @@ state, and the title history of each video.
 Each merge is order-independent and idempotent, so dates can be processed in any order
 or twice with the same final table:
 
-* channel totals keep one partial aggregate per (date, channel) and replace a date's
-  partials when it is merged again; totals are the sum of the partials.
+* channel totals rest on one partial aggregate per (date, channel) and one per (month,
+  channel). Merging a date replaces its partials, then its month's, then the totals of
+  the channels in the parts it touched.
 * a video's state keeps its latest snapshot row (greatest instant, then views, then
   region), the least and greatest instant and the set of regions, all of which merge
   by max, min and union.
-* the title history keeps its distinct observations per date; merging a date replaces
-  that date's observations and rebuilds the versions of the videos it touched.
+* the title history keeps its distinct observations; merging a date replaces that
+  date's observations and rebuilds the versions in the parts it touched.
 """
 
 from __future__ import annotations
@@ -19,27 +20,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.parsing import snapshot_instant
-from trendlake.operators.trends import versions_from_rows
+
+
+PARTIALS = ["entries", "videos", "views", "view_values", "likes", "like_values"]
 
 
 def channel_contributions(silver_days: DataFrame) -> DataFrame:
-    """Per date and exact channel title: appearances and view and like sums with their counts."""
+    """Per date and exact channel title: rows, appearances, and view and like sums with their counts."""
     return (silver_days.groupBy("ingestion_date", "channel_title")
-            .agg(F.count("video_id").alias("videos"),
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.count("video_id").alias("videos"),
                  F.sum(F.coalesce("view_count", F.lit(0))).alias("views"),
                  F.count("view_count").alias("view_values"),
                  F.sum(F.coalesce("like_count", F.lit(0))).alias("likes"),
                  F.count("like_count").alias("like_values")))
 
 
-def channel_totals(contributions: DataFrame) -> DataFrame:
-    """All-time channel totals from per-date partials; a sum with no values is NULL."""
-    t = (contributions.groupBy("channel_title")
-         .agg(F.sum("videos").alias("total_videos"), F.sum("views").alias("_v"), F.sum("view_values").alias("_vn"),
-              F.sum("likes").alias("_l"), F.sum("like_values").alias("_ln")))
-    return t.select("channel_title", F.col("total_videos").cast("long").alias("total_videos"),
-                    F.when(F.col("_vn") > 0, F.col("_v")).cast("long").alias("total_views"),
-                    F.when(F.col("_ln") > 0, F.col("_l")).cast("long").alias("total_likes"))
+def summed(partials: DataFrame, *keys: str) -> DataFrame:
+    """Partials added up by ``keys``."""
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in PARTIALS])
+
+
+def with_vanished(contributions: DataFrame, before: DataFrame) -> DataFrame:
+    """Contributions of some dates, with zeros for channels that only ``before``, their earlier merge, had.
+
+    The zeros tell later steps, also those of a rerun after a stop, which totals to renew.
+    """
+    zeros = before.select("ingestion_date", "channel_title", *[F.lit(0).cast("long").alias(c) for c in PARTIALS])
+    return summed(contributions.unionByName(zeros), "ingestion_date", "channel_title")
+
+
+def channel_totals(partials: DataFrame) -> DataFrame:
+    """All-time channel totals from partials; a sum with no values is NULL, a channel without rows is left out."""
+    return summed(partials, "channel_title").where("entries > 0").select(
+        "channel_title", F.col("videos").alias("total_videos"),
+        F.when(F.col("view_values") > 0, F.col("views")).alias("total_views"),
+        F.when(F.col("like_values") > 0, F.col("likes")).alias("total_likes"))
 
 
 STATE_COLUMNS = ["video_id", "region_code", "video_title", "channel_title", "view_count", "like_count",
@@ -86,17 +102,3 @@ def video_state_view(state: DataFrame) -> DataFrame:
     return state.select("video_id", "region_code", "video_title", "channel_title", "view_count", "like_count",
                         "comment_count", "first_seen_at", "last_seen_at",
                         F.size("regions").cast("long").alias("regions_seen"))
-
-
-def merge_title_history(history: DataFrame, observations: DataFrame, touched: DataFrame) -> DataFrame:
-    """Title history after new observations of the ``touched`` videos.
-
-    ``observations`` holds every distinct (video_id, instant, video_title) seen so far,
-    the new day included. Only the touched videos' versions are rebuilt from their
-    observations; every other video keeps its rows. So a late day, older than days
-    already merged, still splits or closes the right versions.
-    """
-    ids = touched.select("video_id").distinct()
-    rebuilt = versions_from_rows(observations.join(ids, "video_id", "left_semi"))
-    kept = history.join(ids, "video_id", "left_anti")
-    return kept.unionByName(rebuilt.select(*history.columns))

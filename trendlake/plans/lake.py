@@ -11,7 +11,11 @@ from trendlake.session import new_work_dir
 
 @dataclass(frozen=True)
 class Lake:
+    """``state_parts`` is the number of parts, by a hash of the key, of each table that merges
+    maintain. It is fixed for the lake's life; choose it so that one part is a few tasks' work."""
+
     root: str
+    state_parts: int = 8
 
     @property
     def silver(self) -> str:
@@ -33,6 +37,18 @@ class Lake:
     def channel_contributions(self) -> str:
         return f"{self.root}/state/channel_contributions"
 
+    @property
+    def channel_months(self) -> str:
+        return f"{self.root}/state/channel_months"
+
+    @property
+    def channel_totals(self) -> str:
+        return f"{self.root}/state/channel_totals"
+
+    @property
+    def silver_counts(self) -> str:
+        return f"{self.root}/silver/counts"
+
     @property
     def video_state(self) -> str:
         return f"{self.root}/state/video_latest_state"
@@ -78,6 +94,6 @@ class Lake:
         return f"{self.root}/bronze_runs"
 
 
-def fresh_lake(spark: SparkSession, name: str) -> Lake:
+def fresh_lake(spark: SparkSession, name: str, **settings) -> Lake:
     """A new, empty lake under the session's shared folder."""
-    return Lake(new_work_dir(spark, name))
+    return Lake(new_work_dir(spark, name), **settings)

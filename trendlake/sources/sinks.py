@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -106,6 +106,27 @@ def _folder_name(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
 
 
+def part_of(key: str, parts: int) -> Column:
+    """The part, from 0 to ``parts`` - 1, that holds a key's rows in a table split by key."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def replace_parts(df: DataFrame, path: str, parts: Iterable[int]) -> None:
+    """Replace the named parts of a Parquet table split by the column ``part``.
+
+    ``df`` must hold rows of these parts only. A named part without rows is emptied; others stay.
+    ``df`` may read the table itself: files are exchanged when all rows are written.
+    """
+    seen = Observation(f"parts-{uuid.uuid4().hex}")
+    (df.observe(seen, F.collect_set("part").alias("parts")).hint("rebalance", "part")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path))
+    gone = set(parts) - set(_observed(seen, df, "parts"))
+    if gone:
+        empty = df.sparkSession.createDataFrame([], df.drop("part").schema)
+        for part in sorted(gone):
+            empty.write.mode("overwrite").parquet(f"{path}/part={part}")
+
+
 _OUT_OF_RANGE = "row outside the requested partitions: "
 
 
