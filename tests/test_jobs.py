@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of_spark
 from trendlake.operators import gold
-from trendlake.plans import bronze, daily, recovery, state
+from trendlake.plans import bronze, daily, erasure, recovery, state
 from trendlake.plans.lake import fresh_lake
 from trendlake.sources import sinks, tables
 
@@ -26,6 +26,7 @@ PAIRS = {
     "video_title_history": state,
     "ingest_trending_pages": bronze,
     "unlanded_runs_backfill": recovery,
+    "channel_erasure": erasure,
 }
 
 

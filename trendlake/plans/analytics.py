@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import approx, graph, gold, trends
+from trendlake.operators import approx, graph, gold, series, trends
+from trendlake.operators.silver import silver_rows
 from trendlake.plans.feed import SILVER_SQL_CTES, WHITE_SPACE_SQL, silver
 from trendlake.session import cut_lineage
 from trendlake.sources import tables
@@ -30,6 +31,17 @@ def rising_tags_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rising_tags(cut_lineage(trends.weekly_tag_videos(tables.daily_items(spark, data_dir))))
 
 
+def gapless_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trending video's views on every day from its first to its last known count."""
+    return series.gapless_views(series.known_daily_views(tables.daily_items(spark, data_dir)))
+
+
+def trending_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long videos stay in a region's list, per category, counting those that have not left yet."""
+    rows = silver_rows(tables.daily_items(spark, data_dir), tables.category_docs(spark, data_dir), extra=())
+    return series.survival(cut_lineage(series.stays(rows)))
+
+
 def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day view growth per region and video from each day's last snapshot."""
     return trends.video_daily_growth(trends.dedup_latest_snapshot(_silver(spark, data_dir)))
@@ -354,3 +366,35 @@ f AS (SELECT region_code, video_id, min(publish_timestamp) AS published FROM sil
 SELECT region_code, CAST(floor((epoch(published)::BIGINT % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS publish_hour,
   count(*) AS videos
 FROM f GROUP BY ALL"""
+
+# The same rules over the regions fetched every morning.
+_DAILY_W = _W.replace("FROM trending_items", "FROM daily_items")
+
+GAPLESS_VIDEO_VIEWS_SQL = _DAILY_W + """
+ranked AS (SELECT *, row_number() OVER (PARTITION BY region_code, ingestion_date, video_id
+    ORDER BY snapshot_time DESC NULLS LAST, view_count DESC NULLS LAST) AS rn FROM silver WHERE video_id IS NOT NULL),
+known AS (SELECT region_code, video_id, ingestion_date AS d, view_count AS v FROM ranked WHERE rn = 1 AND view_count >= 0),
+days AS (SELECT region_code, video_id, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS view_date
+  FROM known GROUP BY region_code, video_id),
+sides AS (SELECT *, (SELECT max_by(k, k.d) FROM known k WHERE k.region_code = days.region_code
+      AND k.video_id = days.video_id AND k.d <= days.view_date) AS a,
+    (SELECT min_by(k, k.d) FROM known k WHERE k.region_code = days.region_code
+      AND k.video_id = days.video_id AND k.d >= days.view_date) AS b FROM days)
+SELECT region_code, video_id, view_date,
+  CASE WHEN a.d = view_date THEN CAST(a.v AS DOUBLE)
+    ELSE a.v + CAST((b.v - a.v) * (view_date - a.d) AS DOUBLE) / (b.d - a.d) END AS views,
+  a.d <> view_date AS filled
+FROM sides"""
+
+TRENDING_SURVIVAL_SQL = _DAILY_W + """
+span AS (SELECT region_code, min(ingestion_date) AS lo, max(ingestion_date) AS hi FROM silver GROUP BY ALL),
+stay AS (SELECT region_code, category_name, video_id, min(ingestion_date) AS a, max(ingestion_date) AS b
+  FROM silver WHERE video_id IS NOT NULL GROUP BY ALL),
+fair AS (SELECT region_code, category_name, b - a + 1 AS n, b < hi AS over FROM stay JOIN span USING (region_code) WHERE a > lo),
+days AS (SELECT DISTINCT region_code, category_name, n FROM fair WHERE over),
+risk AS (SELECT d.region_code, d.category_name, d.n, count(*) AS at_risk, count(*) FILTER (f.over AND f.n = d.n) AS ended
+  FROM days d JOIN fair f ON f.region_code = d.region_code AND f.category_name IS NOT DISTINCT FROM d.category_name AND f.n >= d.n
+  GROUP BY ALL)
+SELECT region_code, category_name, CAST(n AS INTEGER) AS day, at_risk, ended,
+  product(1 - ended / at_risk) OVER (PARTITION BY region_code, category_name ORDER BY n) AS survival
+FROM risk"""

@@ -69,6 +69,10 @@ class Lake:
     def bronze_lines(self) -> str:
         return f"{self.root}/bronze_lines"
 
+    @property
+    def bronze_items(self) -> str:
+        return f"{self.root}/bronze_items"
+
     @property
     def recovered_items(self) -> str:
         return f"{self.root}/bronze_recovered"
