@@ -36,6 +36,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
 
 
+def address(url: Column) -> Column:
+    """What the models read: the whole URL after its scheme, the host in lower case; a URL without :// as it stands."""
+    url = F.coalesce(url, F.lit(""))
+    at = F.instr(url, "://")
+    host, _ = host_and_path(url)
+    return F.when(at > 0, F.concat(host, F.substr(url, at + 3 + F.length(host)))).otherwise(url)
+
+
 def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     """The longest rule that fits, as a struct of verdict and rule; null if none does."""
     choices = []
@@ -95,14 +103,15 @@ def judged(pages: DataFrame, rules=RULES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict (allow or block) and score.
 
     Takes page_id and url; other columns are ignored. A null url, or one without ://, has
-    an empty host and path, fits no rule, and is judged by the models like any other.
+    an empty host and path, fits no rule, and is judged by the models like any other. The
+    models read whole URLs, query string and fragment included; rules see host and path alone.
     Repeated rows get the same answer; an empty table gives an empty result. The score is
     positive for URLs that look accepted, by character.
     """
     pages = pages.select("page_id", "url")
     host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    addresses = (parts.select(F.concat("host", "path").alias("address"), rule_for(F.col("host"), F.col("path"), rules)["verdict"].alias("verdict"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), address(F.col("url")).alias("address"))
+    addresses = (parts.select("address", rule_for(F.col("host"), F.col("path"), rules)["verdict"].alias("verdict"))
                  .groupBy("address").agg(F.min("verdict").alias("verdict"))
                  .withColumn("half", F.pmod(F.xxhash64("address"), F.lit(2))))
     runs = stored(_runs(addresses), "url-places")
@@ -111,7 +120,7 @@ def judged(pages: DataFrame, rules=RULES) -> DataFrame:
         *[F.avg(f"gain_{half}").alias(f"score_{half}") for half in (0, 1, 2)]), "url-scores")
     limit = _threshold(scores)
     known = scores.select("address", F.col("score_2").alias("score"))
-    ruled = parts.withColumn("address", F.concat("host", "path")).withColumn("ruling", rule_for(F.col("host"), F.col("path"), rules))
+    ruled = parts.withColumn("ruling", rule_for(F.col("host"), F.col("path"), rules))
     guess = F.when(F.col("score") >= limit, "allow").otherwise("block")
     return ruled.join(known, "address").select(
         "page_id", "host", "path", F.col("ruling.rule").alias("rule"),
