@@ -59,6 +59,37 @@ def test_lines_round_trip(spark, small_dir):
     assert sorted(rows_of_spark(back), key=repr) == sorted(rows_of_spark(want.select(*back.columns)), key=repr)
 
 
+def _line_files(root):
+    return {os.path.relpath(d, root): [f for f in files if f.endswith(".txt")]
+            for d, _, files in os.walk(root) if any(f.endswith(".txt") for f in files)}
+
+
+def test_each_snapshot_stays_one_file(spark, mid_dir):
+    out = f"{tempfile.mkdtemp(prefix='lines-')}/table"
+    # Many input tasks and small advised sizes: large groups of snapshots would be split.
+    items = bronze_jobs.relayout_rows(tables.trending_items(spark, mid_dir).repartition(6))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "150k")
+    try:
+        bronze_jobs.write_snapshot_lines(items, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = _line_files(out)
+    assert len(files) == items.select(*bronze_jobs.SNAPSHOT_KEYS).distinct().count()
+    assert {len(names) for names in files.values()} == {1}
+
+
+def test_rewriting_a_snapshot_replaces_only_that_snapshot(spark):
+    import datetime as dt
+    # Made-up lines of two snapshots of one day.
+    day, schema = dt.date(2025, 6, 7), "region_code string, ingestion_date date, snapshot_time string, item_json string"
+    first = [("PL", day, "050000", '{"id":"a"}'), ("PL", day, "050000", '{"id":"b"}'), ("PL", day, "170000", '{"id":"c"}')]
+    out = f"{tempfile.mkdtemp(prefix='lines-')}/table"
+    bronze_jobs.write_snapshot_lines(spark.createDataFrame(first, schema), out)
+    bronze_jobs.write_snapshot_lines(spark.createDataFrame([("PL", day, "050000", '{"id":"d"}')], schema), out)
+    got = {(r.snapshot_time, r.item_json) for r in bronze_jobs.read_snapshot_lines(spark, out).collect()}
+    assert got == {("050000", '{"id":"d"}'), ("170000", '{"id":"c"}')}
+
+
 def test_category_documents_and_listing(spark, root):
     _write(root, "PL/categories.json", {"items": [{"id": "10", "snippet": {"title": "Music"}}]})
     _write(root, "PL/2025-06-07/trending_videos_050000.json", FILE_A)

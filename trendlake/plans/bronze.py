@@ -1,15 +1,15 @@
 """Bronze landing jobs: fetch runs landed as snapshots, and snapshots rewritten as JSON Lines.
 
 Both write one folder per region, date and snapshot time (``region_code=../
-ingestion_date=../snapshot_time=..``) with dynamic partition overwrite, so rewriting a
-snapshot replaces only that snapshot. JSON Lines files split across tasks, which a
-single JSON array per file never does.
+ingestion_date=../snapshot_time=..``), and rewriting a snapshot replaces only that
+snapshot. JSON Lines files split across tasks, which a single JSON array per file never does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from trendlake.functions.parsing import is_snapshot_path, path_date, path_region, path_snapshot_time
 from trendlake.operators import pages as page_ops
@@ -18,7 +18,11 @@ from trendlake.plans.pages import PAGES_SQL
 from trendlake.session import cut_lineage
 from trendlake.sources import tables
 
-SNAPSHOT_KEYS = ["region_code", "ingestion_date", "snapshot_time"]
+DAY_KEYS = ["region_code", "ingestion_date"]
+SNAPSHOT_KEYS = [*DAY_KEYS, "snapshot_time"]
+# Groups of days that adaptive execution puts together into tasks. With few, large groups
+# it would split them, and each snapshot with them, into many small files.
+DAY_GROUPS = 1000
 LINES_SCHEMA = "value string, region_code string, ingestion_date date, snapshot_time string"
 
 
@@ -30,17 +34,27 @@ def item_json() -> F.Column:
 def write_snapshot_lines(lines: DataFrame, root: str, order_by: list[str] | None = None) -> None:
     """Write (region_code, ingestion_date, snapshot_time, item_json) rows as JSON Lines folders.
 
-    With ``order_by`` each snapshot is written by one task, sorted, so its file keeps the
-    item order (a fetch run's list, which the API bounds in size). Without it the rows
-    are rebalanced, so adaptive execution splits an oversized snapshot across tasks.
+    A region's snapshots of one day are written by one task, so each snapshot stays one
+    file. With ``order_by`` they are sorted, so
+    a file keeps the item order (a fetch run's list, which the API bounds in size).
+    Without it the rows are rebalanced, so adaptive execution splits an oversized day
+    across tasks.
+
+    The first write has nothing to replace: whole days are put in place at its end, not one
+    snapshot after the other, which would take longer than the writing. Later writes
+    replace exactly the snapshots that they hold.
     """
     if order_by:
-        out = lines.repartition(*SNAPSHOT_KEYS).sortWithinPartitions(*SNAPSHOT_KEYS, *order_by)
+        out = lines.repartition(*DAY_KEYS).sortWithinPartitions(*SNAPSHOT_KEYS, *order_by)
     else:
-        out = lines.hint("rebalance", *SNAPSHOT_KEYS)
-    (out.select(F.col("item_json").alias("value"), *SNAPSHOT_KEYS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*SNAPSHOT_KEYS).text(root))
+        out = lines.hint("rebalance", DAY_GROUPS, *DAY_KEYS)
+    writer = out.select(F.col("item_json").alias("value"), *SNAPSHOT_KEYS).write.partitionBy(*SNAPSHOT_KEYS)
+    try:
+        writer.mode("error").text(root)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
 
 
 def read_snapshot_lines(spark: SparkSession, root: str) -> DataFrame:
