@@ -45,3 +45,10 @@ def test_silver_table_date_filter_prunes_partitions(spark, small_dir, capsys):
     gold.daily_category_performance(rows).explain("formatted")
     text = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(ingestion_date" in text and "2025-08-01" in text
+
+
+def test_selection_series_makes_its_rows_without_sorting_or_grouping_them(spark, small_dir):
+    df = reports.selection_view_series(spark, small_dir)
+    above = df._jdf.queryExecution().executedPlan().toString().split("REBALANCE_PARTITIONS_BY_NONE")[0]
+    assert "Generate" in above
+    assert not any(step in above for step in ("Join", "Aggregate", "Sort", "Window"))

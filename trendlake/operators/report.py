@@ -172,34 +172,38 @@ def selection_kpis(selections: DataFrame, daily: DataFrame) -> DataFrame:
     return sel.join(answers, asked).select("selection_id", "snapshot_date", "views", "likes", "videos")
 
 
+def region_series(daily: DataFrame) -> DataFrame:
+    """Per region, its days in one array: each date with a map from category name to views.
+
+    Rows without a name are left out. An array is as long as the region has days, however
+    many items and selections there are.
+    """
+    sums = (daily.where(F.col("category_name").isNotNull())
+            .groupBy("region_code", "ingestion_date", "category_name").agg(F.sum("total_views").alias("views")))
+    days = sums.groupBy("region_code", "ingestion_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("category_name", "views"))).alias("views"))
+    return days.groupBy("region_code").agg(F.collect_list(F.struct("ingestion_date", "views")).alias("days"))
+
+
 def selection_view_series(selections: DataFrame, daily: DataFrame) -> DataFrame:
     """Zero-filled views-over-time rows of every saved selection.
 
-    Each selection's range is clamped to its region's data before the dates are
-    expanded, so an absurd range never expands beyond the dates that exist. Selections
-    that then ask the same are answered once.
+    Each selection meets its region's series once and cuts its own dates and names from
+    it. Its rows are then made one after the other, so memory does not grow with their
+    number, and an absurd range never expands beyond the dates that exist.
     """
-    bounds = daily.groupBy("region_code").agg(F.min("ingestion_date").alias("_lo"),
-                                              F.max("ingestion_date").alias("_hi"))
-    asked = F.struct("region_code", F.greatest("range_start", "_lo").alias("first"),
-                     F.least("snapshot_date", "_hi").alias("last"), "mode", "categories")
-    sel = (resolve_selections(selections, daily).join(bounds, ["region_code"])
-           .where(F.col("range_start") <= F.col("snapshot_date"))
-           .select("selection_id", asked.alias("asked")).where("asked.first <= asked.last"))
-    days = (sel.select("asked").distinct()
-            .select("asked", "asked.region_code", F.explode(F.sequence("asked.first", "asked.last")).alias("ingestion_date")))
-    slice_ = (days.join(daily.select("region_code", "ingestion_date", "category_name", "total_views"),
-                        ["region_code", "ingestion_date"])
-              .where(_passes(F.col("asked.mode"), F.col("asked.categories"), F.col("category_name"))
-                     & F.col("category_name").isNotNull()))
-    sums = (slice_.groupBy("asked", "ingestion_date", "category_name")
-            .agg(F.sum("total_views").alias("_views")))
-    dates = sums.select("asked", "ingestion_date").distinct()
-    names = sums.select("asked", "category_name").distinct()
-    cells = dates.join(names, "asked").join(sums, ["asked", "ingestion_date", "category_name"], "left")
-    return (sel.join(cells, "asked")
+    sel = resolve_selections(selections, daily).join(region_series(daily), "region_code")
+    in_range = F.filter("days", lambda d: d["ingestion_date"].between(F.col("range_start"), F.col("snapshot_date")))
+    # Few selections fit one task, but their rows are many: rebalancing deals them out.
+    cut = sel.select("selection_id", "mode", "categories", in_range.alias("days")).hint("rebalance")
+    names = F.array_distinct(F.flatten(F.transform("days", lambda d: F.map_keys(d["views"]))))
+    passing = F.filter(names, lambda name: _passes(F.col("mode"), F.col("categories"), name))
+    # A date counts when it has one of the selection's names.
+    dates = (cut.select("selection_id", passing.alias("names"), F.inline("days"))
+             .where(F.arrays_overlap(F.map_keys("views"), "names")))
+    return (dates.select("selection_id", "ingestion_date", F.explode("names").alias("category_name"), F.col("views").alias("_views"))
             .select("selection_id", "ingestion_date", "category_name",
-                    F.coalesce(F.col("_views"), F.lit(0)).cast("long").alias("views")))
+                    F.coalesce(F.try_element_at("_views", "category_name"), F.lit(0)).cast("long").alias("views")))
 
 
 def trend_report(daily: DataFrame, channels: DataFrame, most_liked: DataFrame, region: str,
