@@ -82,3 +82,20 @@ def test_a_stopped_erasure_runs_again(spark, lake, monkeypatch):
     report = erasure.erase_channel(spark, lake, _docs(spark), "gone")
     _check(spark, lake)
     assert sum(r.erased_entries for r in report.collect()) == 3
+
+
+def test_only_the_first_write_deals_items_out_by_date(spark, monkeypatch, tmp_path):
+    rows = [_item(FIRST, "a", erasure.CHANNEL_ID), _item(FIRST, "b", "stays"), _item(SECOND, "b", "stays")]
+    spark.createDataFrame(rows, TRENDING_ITEMS).write.parquet(str(tmp_path / "trending_items.parquet"))
+    _docs(spark).write.parquet(str(tmp_path / "category_docs.parquet"))
+    dealt, frame = [], type(spark.range(0))
+    hint = frame.hint
+
+    def noted(df, *args):
+        dealt.append(df.columns)
+        return hint(df, *args)
+
+    monkeypatch.setattr(frame, "hint", noted)
+    assert erasure.channel_erasure(spark, str(tmp_path)).count() == 1
+    # Whole items and silver rows have tags or a snippet; the gold tables, which are small, have neither.
+    assert sum("snippet" in columns or "tags" in columns for columns in dealt) == 1

@@ -50,15 +50,16 @@ def newest_lines_date(listing: DataFrame) -> dt.date:
 
 
 def build_silver(items: DataFrame, docs: DataFrame, lake: Lake, dates: Iterable,
-                 processed_at: dt.datetime | None = None) -> DataFrame:
+                 processed_at: dt.datetime | None = None, by_date: bool = False) -> DataFrame:
     """Replace the silver partitions of ``dates`` with those dates' bronze items.
 
     A named date without items is emptied; the returned frame reads the written rows back.
+    ``by_date`` says that the items come from a table partitioned by their date.
     """
     wanted = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates})
     day_items = items.where(path_date("source_file").isin(wanted))
     rows = silver_rows(day_items, docs, processed_at or run_clock())
-    sinks.replace_partitions(rows, lake.silver, wanted)
+    sinks.replace_partitions(rows, lake.silver, wanted, by_date)
     return read_silver(items.sparkSession, lake).where(F.col("ingestion_date").isin(wanted))
 
 
@@ -68,12 +69,15 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def rebuild_silver(items: DataFrame, docs: DataFrame, lake: Lake,
-                   processed_at: dt.datetime | None = None) -> DataFrame:
-    """Silver for every dated bronze item: each date present is replaced, dates gone from bronze are emptied."""
+                   processed_at: dt.datetime | None = None, by_date: bool = False) -> DataFrame:
+    """Silver for every dated bronze item: each date present is replaced, dates gone from bronze are emptied.
+
+    ``by_date`` says that the items come from a table partitioned by their date.
+    """
     spark = items.sparkSession
     before = silver_dates(spark, lake)
     rows = silver_rows(items, docs, processed_at or run_clock())
-    present = sinks.replace_partitions(rows, lake.silver)
+    present = sinks.replace_partitions(rows, lake.silver, None, by_date)
     gone = set(before) - set(present)
     if gone:
         sinks.replace_partitions(rows.where(F.lit(False)), lake.silver, gone)

@@ -45,7 +45,7 @@ def erase_channel(spark: SparkSession, lake: Lake, docs: DataFrame, channel_id:
     in_affected = F.col("ingestion_date").isin(affected)
     remaining = bronze.where(in_affected & ~is_channel)
     if affected:
-        daily.build_silver(remaining.drop("ingestion_date"), docs, lake, affected)
+        daily.build_silver(remaining.drop("ingestion_date"), docs, lake, affected, by_date=True)
         daily.build_gold(spark, lake, affected)
 
     erased = (silver_rows(bronze.where(in_affected & is_channel).drop("ingestion_date"), docs, extra=())
@@ -56,7 +56,7 @@ def erase_channel(spark: SparkSession, lake: Lake, docs: DataFrame, channel_id:
         *[f"e.{c}" for c in _GROUP], "erased_entries", "total_views", "total_likes", "total_comments",
         F.coalesce("video_count", F.lit(0)).alias("video_count")))
     if affected:
-        sinks.replace_partitions(remaining, lake.bronze_items, affected)
+        sinks.replace_partitions(remaining, lake.bronze_items, affected, True)
     return report
 
 
@@ -65,7 +65,7 @@ def channel_erasure(spark: SparkSession, data_dir: str, channel_id: str = CHANNE
     lake = fresh_lake(spark, "channel_erasure")
     items, docs = tables.trending_items(spark, data_dir), tables.category_docs(spark, data_dir)
     store_bronze(items, lake)
-    daily.rebuild_silver(items, docs, lake)
+    daily.rebuild_silver(spark.read.parquet(lake.bronze_items).drop("ingestion_date"), docs, lake, by_date=True)
     daily.build_gold(spark, lake, daily.silver_dates(spark, lake))
     return erase_channel(spark, lake, docs, channel_id)
 

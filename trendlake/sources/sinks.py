@@ -29,7 +29,7 @@ def _as_dates(dates: Iterable) -> list[dt.date]:
     return sorted(set(out))
 
 
-def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
+def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None, in_place: bool = False,
                        partition_col: str = "ingestion_date", fmt: str = "parquet") -> list[dt.date]:
     """Replace the partitions of ``dates`` in the table at ``path`` with the rows of ``df``.
 
@@ -37,6 +37,10 @@ def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
     The write is one pass: a row outside ``dates`` fails it before anything commits,
     and the dates that received rows are observed while writing, so a named date that
     got none is emptied afterwards. Returns the dates that received rows.
+
+    Rows are dealt out by date before they are written. Set ``in_place`` for rows that come
+    straight from a table partitioned by the same dates: they are together already, and
+    each task writes those it has read.
     """
     wanted = None if dates is None else _as_dates(dates)
     spark = df.sparkSession
@@ -49,7 +53,7 @@ def replace_partitions(df: DataFrame, path: str, dates: Iterable | None = None,
     # A set of dates, which a retried task cannot inflate.
     observed = guarded.observe(seen, F.collect_set(col).alias("dates"))
     try:
-        (observed.hint("rebalance", partition_col)
+        ((observed if in_place else observed.hint("rebalance", partition_col))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col)
