@@ -79,7 +79,7 @@ def merge_channel_dates(silver_rows: DataFrame, lake: Lake, dates: Iterable[dt.d
                  for m in months]
     renewed = (merged.where(reduce(or_, in_months))
                .withColumn("month", F.trunc("ingestion_date", "month")))
-    sinks.replace_partitions(state.summed(renewed, "channel_title", "month"), lake.channel_months, months, "month")
+    sinks.replace_partitions(state.summed(renewed, "channel_title", "month"), lake.channel_months, months, partition_col="month")
 
     history = tables.read_table(spark, lake.channel_months, CHANNEL_MONTHS).where(part.isin(touched))
     sinks.replace_parts(state.channel_totals(history).withColumn("part", part), lake.channel_totals, touched)
